@@ -10,9 +10,12 @@ value (small for counts and one-decimal measures).
 
 from __future__ import annotations
 
+import sys
+
 import math
 from statistics import NormalDist
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,9 @@ from pyspark.sql.functions import pandas_udf
 
 from cyclestat.functions.columns import safe_div
 
+# Ship this module's UDF code with the task, so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOATING = (T.FloatType, T.DoubleType)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclestat.session import scratch_path
-from cyclestat.sources import feed
+from cyclestat.sources import feed, uploads
 from cyclestat.sources.tables import read_table
 
 
@@ -49,3 +49,15 @@ def quarantine_readings(spark: SparkSession, root: str, output: str | None = Non
     path = output or scratch_path(spark, "quarantine")
     feed.write_quarantine(feed.quarantined_lines(raw_feed(spark, root)), path)
     return spark.read.parquet(path)
+
+
+def ingest_uploads(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Decode and parse uploaded CSV files into typed hourly rows.
+
+    Parsed rows and quarantined lines are written under ``output`` (default:
+    a fresh folder under the checkpoint root); the parsed rows are returned.
+    """
+    path = output or scratch_path(spark, "uploads")
+    rows, bad = uploads.ingest(read_table(spark, root, "upload_files"))
+    uploads.write_ingested(rows, bad, path)
+    return spark.read.parquet(f"{path}/rows")
