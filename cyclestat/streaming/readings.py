@@ -61,10 +61,14 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str)
 
 def start_readings_stream(spark: SparkSession, source: str, target: str, quarantine: str,
                           checkpoint: str | None = None, files_per_batch: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream from a folder (or glob) of feed-line Parquet files."""
-    schema = spark.read.parquet(source).schema
+                          available_now: bool = True, file_filter: str | None = None) -> StreamingQuery:
+    """Start the stream from a folder (or glob) of feed-line Parquet files,
+    optionally only the files whose names match ``file_filter``."""
+    batch_reader = spark.read.option("pathGlobFilter", file_filter) if file_filter else spark.read
+    schema = batch_reader.parquet(source).schema
     reader = spark.readStream.schema(schema)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
@@ -82,7 +86,7 @@ def stream_hourly_readings(spark: SparkSession, root: str, output: str | None =
     """Run the stream over the feed table until all its input is processed; return the target table."""
     out = output or scratch_path(spark, "stream")
     read_table(spark, root, "bike_hourly")  # fail early when the table is missing
-    query = start_readings_stream(spark, f"{root.rstrip('/')}/bike_hourly.parquet", f"{out}/readings",
-                                  f"{out}/quarantine", checkpoint=f"{out}/_checkpoint")
+    query = start_readings_stream(spark, root.rstrip("/"), f"{out}/readings", f"{out}/quarantine",
+                                  checkpoint=f"{out}/_checkpoint", file_filter="bike_hourly*.parquet")
     query.awaitTermination()
     return read_target(spark, f"{out}/readings")
