@@ -1,0 +1,188 @@
+"""Learners trained by data-parallel gradient steps: kernel regression and a ReLU network.
+
+MLlib has no epsilon-insensitive kernel regression and no network regressor.
+Both are trained here by full-batch gradient descent with Adam (Kingma and
+Ba, 2015): in every round each partition computes its loss and gradient sums
+with NumPy inside ``mapInPandas`` and returns one row; the driver adds those
+rows (one per partition, a bounded amount) and updates the parameters, which
+travel to the next round as a broadcast value. Early stopping keeps the
+parameters with the lowest validation loss.
+
+* Kernel regression: random Fourier features (Rahimi and Recht, 2007)
+  approximating an RBF kernel, with the epsilon-insensitive loss and an L2
+  penalty on the weights.
+* Network: one hidden ReLU layer, squared loss and an L2 penalty.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Ship this module's task code by value, so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass
+class KernelSpec:
+    n_features: int = 200
+    gamma: float = 0.1
+    epsilon: float = 0.1
+    l2: float = 1e-4
+    seed: int = 42
+
+
+@dataclass
+class NetworkSpec:
+    hidden: int = 32
+    l2: float = 1e-4
+    seed: int = 42
+
+
+def _rff(x: np.ndarray, omega: np.ndarray, phase: np.ndarray) -> np.ndarray:
+    return math.sqrt(2.0 / omega.shape[1]) * np.cos(x @ omega + phase)
+
+
+def kernel_init(d: int, spec: KernelSpec) -> dict:
+    rng = np.random.default_rng(spec.seed)
+    return {"omega": rng.normal(0.0, math.sqrt(2.0 * spec.gamma), (d, spec.n_features)),
+            "phase": rng.uniform(0.0, 2 * math.pi, spec.n_features),
+            "w": np.zeros(spec.n_features), "b": np.zeros(1)}
+
+
+def kernel_forward(p: dict, x: np.ndarray) -> np.ndarray:
+    return _rff(x, p["omega"], p["phase"]) @ p["w"] + p["b"][0]
+
+
+def kernel_grads(p: dict, x: np.ndarray, y: np.ndarray, spec: KernelSpec) -> tuple[float, dict]:
+    z = _rff(x, p["omega"], p["phase"])
+    r = z @ p["w"] + p["b"][0] - y
+    over = np.abs(r) > spec.epsilon
+    loss = float(np.sum(np.maximum(np.abs(r) - spec.epsilon, 0.0)))
+    g = np.where(over, np.sign(r), 0.0)
+    return loss, {"w": z.T @ g, "b": np.array([g.sum()])}
+
+
+def network_init(d: int, spec: NetworkSpec) -> dict:
+    rng = np.random.default_rng(spec.seed)
+    return {"w1": rng.normal(0.0, math.sqrt(2.0 / d), (d, spec.hidden)), "b1": np.zeros(spec.hidden),
+            "w2": rng.normal(0.0, math.sqrt(1.0 / spec.hidden), spec.hidden), "b2": np.zeros(1)}
+
+
+def network_forward(p: dict, x: np.ndarray) -> np.ndarray:
+    return np.maximum(x @ p["w1"] + p["b1"], 0.0) @ p["w2"] + p["b2"][0]
+
+
+def network_grads(p: dict, x: np.ndarray, y: np.ndarray, spec: NetworkSpec) -> tuple[float, dict]:
+    pre = x @ p["w1"] + p["b1"]
+    h = np.maximum(pre, 0.0)
+    r = h @ p["w2"] + p["b2"][0] - y
+    loss = float(0.5 * np.sum(r * r))
+    dh = np.outer(r, p["w2"]) * (pre > 0)
+    return loss, {"w2": h.T @ r, "b2": np.array([r.sum()]), "w1": x.T @ dh, "b1": dh.sum(axis=0)}
+
+
+KINDS = {"kernel": (kernel_init, kernel_forward, kernel_grads),
+         "network": (network_init, network_forward, network_grads)}
+TRAINABLE = {"kernel": ("w", "b"), "network": ("w1", "b1", "w2", "b2")}
+
+
+def _sums(df: DataFrame, features: list[str], label: str, kind: str, params: dict, spec) -> tuple[float, dict, int]:
+    """One data-parallel pass: total loss, summed gradients and row count."""
+    spark = df.sparkSession
+    bc = spark.sparkContext.broadcast((params, spec))
+    names = TRAINABLE[kind]
+    grads_of = KINDS[kind][2]
+
+    def task(batches):
+        p, s = bc.value
+        loss, n, acc = 0.0, 0, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[features].to_numpy(dtype=float)
+            y = pdf[label].to_numpy(dtype=float)
+            l_, g = grads_of(p, x, y, s)
+            loss += l_
+            n += len(y)
+            acc = g if acc is None else {k: acc[k] + g[k] for k in acc}
+        if acc is None:
+            return
+        flat = np.concatenate([np.ravel(acc[k]) for k in names])
+        yield pd.DataFrame({"loss": [loss], "n": [n], "g": [flat.tolist()]})
+
+    rows = df.select(*features, label).mapInPandas(task, "loss double, n long, g array<double>").collect()
+    bc.unpersist()
+    loss = sum(r["loss"] for r in rows)
+    n = sum(r["n"] for r in rows)
+    flat = np.sum([np.array(r["g"]) for r in rows], axis=0) if rows else None
+    out, i = {}, 0
+    for k in names:
+        size = int(np.size(params[k]))
+        out[k] = (flat[i:i + size].reshape(np.shape(params[k])) if flat is not None
+                  else np.zeros_like(params[k]))
+        i += size
+    return loss, out, n
+
+
+def train(train_df: DataFrame, valid_df: DataFrame | None, features: list[str], label: str, kind: str, spec,
+          rounds: int = 150, rate: float = 0.05, patience: int = 5, check_every: int = 5) -> tuple[dict, list]:
+    """Adam on full-batch gradients; returns the best parameters and the loss history."""
+    init, forward, _ = KINDS[kind]
+    params = init(len(features), spec)
+    names = TRAINABLE[kind]
+    m = {k: np.zeros_like(params[k]) for k in names}
+    v = {k: np.zeros_like(params[k]) for k in names}
+    train_df = train_df.select(*features, label).persist()
+    valid_df = valid_df.select(*features, label).persist() if valid_df is not None else None
+    best, best_loss, waited, history = {k: np.copy(x) for k, x in params.items()}, math.inf, 0, []
+    for t in range(1, rounds + 1):
+        loss, grads, n = _sums(train_df, features, label, kind, params, spec)
+        n = max(n, 1)
+        for k in names:
+            g = grads[k] / n + spec.l2 * params[k] * (k not in ("b", "b1", "b2"))
+            m[k] = 0.9 * m[k] + 0.1 * g
+            v[k] = 0.999 * v[k] + 0.001 * g * g
+            params[k] = params[k] - rate * (m[k] / (1 - 0.9 ** t)) / (np.sqrt(v[k] / (1 - 0.999 ** t)) + 1e-8)
+        history.append(loss / n)
+        if valid_df is not None and t % check_every == 0:
+            vloss, _, vn = _sums(valid_df, features, label, kind, params, spec)
+            vloss /= max(vn, 1)
+            if vloss < best_loss:
+                best, best_loss, waited = {k: np.copy(x) for k, x in params.items()}, vloss, 0
+            else:
+                waited += 1
+                if waited >= patience:
+                    break
+    if valid_df is None:
+        best = params
+    return best, history
+
+
+def predict(df: DataFrame, features: list[str], kind: str, params: dict, out: str = "prediction") -> DataFrame:
+    """Adds ``out`` with the model's prediction, computed per Arrow batch."""
+    bc = df.sparkSession.sparkContext.broadcast(params)
+    forward = KINDS[kind][1]
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.DoubleType())])
+
+    def task(batches):
+        p = bc.value
+        for pdf in batches:
+            pdf[out] = forward(p, pdf[features].to_numpy(dtype=float)) if len(pdf) else []
+            yield pdf
+
+    return df.mapInPandas(task, schema)
+
+
+def label_scale(df: DataFrame, label: str) -> tuple[float, float]:
+    """Mean and deviation of the label, to train on a standardised target."""
+    r = df.agg(F.avg(label).alias("m"), F.stddev_pop(label).alias("s")).first()
+    return float(r["m"] or 0.0), float(r["s"] or 1.0) or 1.0

@@ -25,6 +25,8 @@ from cyclestat.operators.metrics import regression_metrics
 
 # MLlib trees accept depths up to 30; "unlimited" maps to it.
 MAX_TREE_DEPTH = 30
+# Histogram memory per pass for tree learners: more nodes per pass means fewer passes over the data.
+TREE_MEMORY_MB = 1024
 
 
 @dataclass
@@ -67,7 +69,7 @@ def decision_tree(depth: int = 10, name: str = "Decision Tree") -> ModelSpec:
 def random_forest(trees: int = 100, depth: int = 15, min_leaf: int = 1, name: str = "Random Forest") -> ModelSpec:
     return ModelSpec(name, "bagging", RandomForestRegressor(numTrees=trees, maxDepth=min(depth, MAX_TREE_DEPTH),
                                                             minInstancesPerNode=min_leaf, featureSubsetStrategy="onethird",
-                                                            seed=42))
+                                                            maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, seed=42))
 
 
 def extra_trees(trees: int = 100, depth: int = 15, name: str = "Extra Trees") -> ModelSpec:
@@ -79,13 +81,15 @@ def extra_trees(trees: int = 100, depth: int = 15, name: str = "Extra Trees") ->
     """
     return ModelSpec(name, "bagging", RandomForestRegressor(numTrees=trees, maxDepth=min(depth, MAX_TREE_DEPTH),
                                                             bootstrap=False, featureSubsetStrategy="sqrt",
-                                                            maxBins=16, seed=7))
+                                                            maxBins=16, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
+                                                            seed=7))
 
 
 def gradient_boosting(rounds: int = 100, rate: float = 0.1, depth: int = 6, subsample: float = 0.8,
                       name: str = "Gradient Boosting") -> ModelSpec:
     return ModelSpec(name, "boosting", GBTRegressor(maxIter=rounds, stepSize=rate, maxDepth=depth,
-                                                    subsamplingRate=subsample, seed=42))
+                                                    subsamplingRate=subsample, maxMemoryInMB=TREE_MEMORY_MB,
+                                                    cacheNodeIds=True, checkpointInterval=20, seed=42))
 
 
 def pipeline(spec: ModelSpec, features: list[str], label: str = "label") -> Pipeline:

@@ -125,10 +125,11 @@ def _label_stats(table: DataFrame) -> tuple[int, float]:
 
 
 def candidate_models(table: DataFrame) -> list[mdl.ModelSpec]:
-    """The algorithm-comparison candidates."""
+    """The algorithm-comparison candidates: linear models and tree models at the
+    low end of a tuning grid (50 trees, depth 10; 50 boosting rounds)."""
     n, s = _label_stats(table)
     return [mdl.linear(), mdl.ridge(1.0, n, s, "Ridge Regression"), mdl.lasso(1.0, "Lasso Regression"),
-            mdl.decision_tree(10), mdl.random_forest(100, 20, 1), mdl.gradient_boosting(100, 0.1, 6, 0.8)]
+            mdl.decision_tree(10), mdl.random_forest(50, 10, 1), mdl.gradient_boosting(50, 0.1, 6, 0.8)]
 
 
 def evaluate_models(table: DataFrame, specs: list[mdl.ModelSpec], features: list[str] = SCORING,
@@ -219,7 +220,7 @@ def voting_blend(spark: SparkSession, root: str) -> DataFrame:
     table = model_table(spark, root).persist()
     n, s = _label_stats(table)
     specs = [mdl.linear(), mdl.ridge(0.01, n, s, "Ridge (alpha=0.01)"), mdl.decision_tree(8),
-             mdl.gradient_boosting(50, 0.1, 5, 0.9)]
+             mdl.random_forest(20, 8)]
     _, fitted = evaluate_models(table, specs)
     preds = _predictions(table, fitted).persist()
     val = regression_metrics(preds.where(F.col("split") == "validation"), "label", "prediction", ["model"]).collect()
@@ -240,7 +241,7 @@ def stacking_ensembles(spark: SparkSession, root: str, folds: int = 5) -> DataFr
     """Linear meta-model on in-sample or out-of-fold base predictions; bases refitted on all train rows."""
     table = model_table(spark, root).persist()
     train = _train(table)
-    bases = [mdl.linear(), mdl.decision_tree(8), mdl.gradient_boosting(50, 0.1, 5, 0.9)]
+    bases = [mdl.linear(), mdl.decision_tree(8), mdl.random_forest(20, 8)]
     full = {b.name: mdl.pipeline(b, SCORING).fit(train) for b in bases}
 
     def base_matrix(df: DataFrame, models: dict) -> DataFrame:
@@ -507,3 +508,26 @@ def ensemble_study(spark: SparkSession, root: str) -> DataFrame:
                                                        F.col("r2").alias("test_r2"), F.col("mae").alias("test_mae"))
     j = val.join(test, "model")
     return j.withColumn("rank", F.row_number().over(Window.orderBy("val_rmse", "model")).cast("int"))
+
+
+def kernel_and_network_models(spark: SparkSession, root: str, rounds: int = 150) -> DataFrame:
+    """Epsilon-insensitive kernel regression (random Fourier features) and a
+    ReLU network, both on standardised inputs with early stopping on the
+    validation rows; metrics per model and split."""
+    from cyclestat.operators import gradient as gd
+    from cyclestat.operators import transform as tf
+
+    table = model_table(spark, root)
+    stats = tf.fit_standard(_train(table), SCORING)
+    scaled = tf.apply_scaling(table, stats, SCORING)
+    mu, sd = gd.label_scale(_train(scaled), "label")
+    scaled = scaled.withColumn("_y", (F.col("label") - mu) / sd).persist()
+    train, valid = _train(scaled), scaled.where(F.col("split") == "validation")
+    parts = []
+    for kind, spec, name in (("kernel", gd.KernelSpec(), "Kernel regression (RBF features)"),
+                             ("network", gd.NetworkSpec(), "ReLU network")):
+        params, _ = gd.train(train, valid, SCORING, "_y", kind, spec, rounds=rounds)
+        pred = gd.predict(scaled.select("split", "label", *SCORING), SCORING, kind, params, "_p")
+        parts.append(pred.select("split", "label", (F.col("_p") * sd + mu).alias("prediction"),
+                                 F.lit(name).alias("model")))
+    return regression_metrics(parts[0].unionByName(parts[1]), "label", "prediction", ["model", "split"])
