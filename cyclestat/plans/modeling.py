@@ -18,7 +18,7 @@ from cyclestat.operators import models as mdl
 from cyclestat.operators import split as split_ops
 from cyclestat.operators.metrics import regression_metrics
 from cyclestat.plans.prepare import split_rows
-from cyclestat.session import scratch_path
+from cyclestat.session import ensure_checkpoint_dir, scratch_path
 from cyclestat.sources import requests as req
 from cyclestat.sources.feed import MEASURES
 from cyclestat.sources.tables import read_table
@@ -126,10 +126,10 @@ def _label_stats(table: DataFrame) -> tuple[int, float]:
 
 def candidate_models(table: DataFrame) -> list[mdl.ModelSpec]:
     """The algorithm-comparison candidates: linear models and tree models at the
-    low end of a tuning grid (50 trees, depth 10; 50 boosting rounds)."""
+    low end of a tuning grid (50 trees, depth 10; 20 boosting rounds)."""
     n, s = _label_stats(table)
     return [mdl.linear(), mdl.ridge(1.0, n, s, "Ridge Regression"), mdl.lasso(1.0, "Lasso Regression"),
-            mdl.decision_tree(10), mdl.random_forest(50, 10, 1), mdl.gradient_boosting(50, 0.1, 6, 0.8)]
+            mdl.decision_tree(10), mdl.random_forest(50, 10, 1), mdl.gradient_boosting(20, 0.1, 6, 0.8)]
 
 
 def evaluate_models(table: DataFrame, specs: list[mdl.ModelSpec], features: list[str] = SCORING,
@@ -408,15 +408,10 @@ def bagging_and_boosting(spark: SparkSession, root: str, n_models: int = 10, rou
         for b in range(n_models):
             w = train.withColumn("w", poisson_weight(1000 + b))
             est = spec.estimator.copy().setWeightCol("w")
-            model = mdl.pipeline(mdl.ModelSpec(spec.name, spec.family, est), SCORING).fit(w.where(F.col("w") > 0))
-            members.append(model.transform(table).select("station_id", "ts", F.col("prediction").alias(f"m{b}")))
-        j = members[0]
-        for m in members[1:]:
-            j = j.join(m, ["station_id", "ts"])
-        bag = table.join(j, ["station_id", "ts"]).select(
-            "split", "label", (sum(F.col(f"m{b}") for b in range(n_models)) / n_models).alias("prediction"),
-            F.lit(spec.name).alias("model"))
-        preds.append(bag)
+            members.append(mdl.pipeline(mdl.ModelSpec(spec.name, spec.family, est), SCORING).fit(w.where(F.col("w") > 0)))
+        scored = with_member_predictions(table, members, "m")
+        preds.append(scored.select("split", "label", (sum(F.col(f"m{b}") for b in range(n_models)) / n_models)
+                                   .alias("prediction"), F.lit(spec.name).alias("model")))
     preds.append(adaboost_r2(table, rounds, rate))
     out = preds[0]
     for p in preds[1:]:
@@ -424,6 +419,15 @@ def bagging_and_boosting(spark: SparkSession, root: str, n_models: int = 10, rou
     return regression_metrics(out, "label", "prediction", ["model", "split"])
 
 
+def with_member_predictions(df: DataFrame, models: list, prefix: str) -> DataFrame:
+    """Adds ``<prefix><i>`` with each fitted model's prediction: the models are
+    applied one after another to the same rows, a narrow plan without joins."""
+    out = df
+    for i, m in enumerate(models):
+        out = m.transform(out).withColumnRenamed("prediction", f"{prefix}{i}").drop("features", "_raw")
+    return out
+
+
 def poisson_weight(seed: int, keys: tuple[str, ...] = ("station_id", "ts"), cap: int = 12) -> F.Column:
     """A Poisson(1) bootstrap weight per row, drawn from the seeded row hash by
     inverting the cumulative distribution, so it does not depend on partitioning."""
@@ -441,6 +445,7 @@ def poisson_weight(seed: int, keys: tuple[str, ...] = ("station_id", "ts"), cap:
 def adaboost_r2(table: DataFrame, rounds: int = 10, rate: float = 0.8) -> DataFrame:
     """AdaBoost.R2 (linear loss) with weighted linear learners; each round is
     one weighted fit and one aggregate. Predicts the weighted median."""
+    ensure_checkpoint_dir(table.sparkSession)
     train = _train(table).withColumn("w", F.lit(1.0)).persist()
     learners = []
     for r in range(rounds):
@@ -460,13 +465,11 @@ def adaboost_r2(table: DataFrame, rounds: int = 10, rate: float = 0.8) -> DataFr
             break
         beta = avg / (1 - avg)
         learners.append((model, rate * math.log(1 / beta)))
+        # Each round's weights are checkpointed to the shared folder: the lineage stays one round long
+        # and a lost executor recomputes from there.
         train = loss.select(*[c for c in train.columns if c != "w"],
-                            (F.col("w") * F.pow(F.lit(beta), rate * (1 - F.col("_l")))).alias("w")).persist()
-    parts = [m.transform(table).select("station_id", "ts", F.col("prediction").alias(f"a{i}"))
-             for i, (m, _) in enumerate(learners)]
-    j = parts[0]
-    for p in parts[1:]:
-        j = j.join(p, ["station_id", "ts"])
+                            (F.col("w") * F.pow(F.lit(beta), rate * (1 - F.col("_l")))).alias("w")).checkpoint()
+    j = with_member_predictions(table, [m for m, _ in learners], "a")
     weights = [w for _, w in learners]
     pairs = F.array(*[F.struct(F.col(f"a{i}").alias("p"), F.lit(w).alias("w")) for i, w in enumerate(weights)])
     total = sum(weights)
@@ -474,8 +477,7 @@ def adaboost_r2(table: DataFrame, rounds: int = 10, rate: float = 0.8) -> DataFr
     cum = F.transform(ordered, lambda e, i: F.struct(
         e["p"].alias("p"), F.aggregate(F.slice(ordered, 1, i + 1), F.lit(0.0), lambda acc, x: acc + x["w"]).alias("c")))
     median = F.filter(cum, lambda e: e["c"] >= 0.5 * total)[0]["p"]
-    return table.join(j, ["station_id", "ts"]).select("split", "label", median.alias("prediction"),
-                                                        F.lit("AdaBoost.R2 (Linear)").alias("model"))
+    return j.select("split", "label", median.alias("prediction"), F.lit("AdaBoost.R2 (Linear)").alias("model"))
 
 
 def stratified_models(spark: SparkSession, root: str, min_rows: int = 500) -> DataFrame:
