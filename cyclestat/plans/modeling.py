@@ -340,13 +340,14 @@ def select_by_model(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     remaining, rank = list(SCORING), {}
     while len(remaining) > 1:
         model = mdl.pipeline(scaled, remaining).fit(train)
-        coefs = dict(zip(remaining, (abs(c) for c in model.stages[-1].coefficients)))
+        coefs = dict(zip(remaining, (float(abs(c)) for c in model.stages[-1].coefficients)))
         weakest = min(remaining, key=lambda f: (coefs[f], f))
         rank[weakest] = len(remaining)
         remaining.remove(weakest)
     rank[remaining[0]] = 1
     lasso_spec = mdl.ModelSpec("lasso", "linear", mdl.lasso(0.1).estimator.copy().setStandardization(True), scale=True)
-    lasso = dict(zip(SCORING, (abs(c) for c in mdl.pipeline(lasso_spec, SCORING).fit(train).stages[-1].coefficients)))
+    lasso = dict(zip(SCORING, (float(abs(c)) for c in
+                               mdl.pipeline(lasso_spec, SCORING).fit(train).stages[-1].coefficients)))
     forest = mdl.pipeline(mdl.random_forest(100, 10), SCORING).fit(train).stages[-1].featureImportances.toArray()
     imp = dict(zip(SCORING, map(float, forest)))
     mean_imp = sum(imp.values()) / len(imp)
