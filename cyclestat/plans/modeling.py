@@ -534,3 +534,28 @@ def kernel_and_network_models(spark: SparkSession, root: str, rounds: int = 150)
         parts.append(pred.select("split", "label", (F.col("_p") * sd + mu).alias("prediction"),
                                  F.lit(name).alias("model")))
     return regression_metrics(parts[0].unionByName(parts[1]), "label", "prediction", ["model", "split"])
+
+
+# Neighbour counts of the compared k-nearest-neighbour regressors; each is scored with uniform and distance weights.
+KNN_KS = [5, 7, 15, 20, 25]
+
+
+def knn_regression(spark: SparkSession, root: str, ks: list[int] = KNN_KS) -> DataFrame:
+    """k-nearest-neighbour regression of demand on the 15 standardised inputs.
+
+    Every validation and test row is predicted from its exact k nearest train
+    rows (Euclidean), as their plain mean and as their 1/distance-weighted
+    mean; metrics per k, weighting and split.
+    """
+    from cyclestat.operators import neighbours as nn
+    from cyclestat.operators import transform as tf
+
+    table = model_table(spark, root)
+    stats = tf.fit_standard(_train(table), SCORING)
+    scaled = tf.apply_scaling(table, stats, SCORING).persist()
+    key = ["station_id", "ts"]
+    queries = scaled.where(F.col("split").isin("validation", "test"))
+    found = nn.nearest_neighbours(_train(scaled), queries, SCORING, max(ks), key, key)
+    preds = nn.neighbour_predictions(found, ks, key).join(queries.select(*key, "split", "label"), key)
+    preds = preds.withColumn("model", F.format_string("KNN k=%d %s", F.col("k"), F.col("weights")))
+    return regression_metrics(preds, "label", "prediction", ["model", "k", "weights", "split"])
