@@ -42,10 +42,17 @@ def scoring_columns() -> dict[str, F.Column]:
 
 
 def model_table(spark: SparkSession, root: str) -> DataFrame:
-    """Model rows with their split, the 15 inputs (nulls as 0) and ``label``."""
+    """Model rows with their split, the 15 inputs (nulls as 0) and ``label``.
+
+    The table is written once to the session's checkpoint folder. Model jobs
+    run many fits and scorings over it; against the raw feed's long lineage
+    (validation, de-duplication, split offsets) every one of those actions
+    would re-plan that lineage, and a lost executor would recompute it.
+    """
+    ensure_checkpoint_dir(spark)
     rows = split_rows(spark, root).withColumns(scoring_columns())
     rows = rows.withColumn("label", F.col("demand").cast("double"))
-    return mdl.fill_features(rows, SCORING).select("station_id", "ts", "split", "label", *SCORING)
+    return mdl.fill_features(rows, SCORING).select("station_id", "ts", "split", "label", *SCORING).checkpoint()
 
 
 def _train(df: DataFrame) -> DataFrame:
@@ -552,7 +559,7 @@ def knn_regression(spark: SparkSession, root: str, ks: list[int] = KNN_KS) -> Da
 
     table = model_table(spark, root)
     stats = tf.fit_standard(_train(table), SCORING)
-    scaled = tf.apply_scaling(table, stats, SCORING).persist()
+    scaled = tf.apply_scaling(table, stats, SCORING).checkpoint()
     key = ["station_id", "ts"]
     queries = scaled.where(F.col("split").isin("validation", "test"))
     found = nn.nearest_neighbours(_train(scaled), queries, SCORING, max(ks), key, key)
