@@ -190,7 +190,7 @@ def ridge_lasso_fits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tree_specs() -> list[mdl.ModelSpec]:
-    """Tree models with the reference settings: a depth-limited tree, an 800-tree
+    """Tree models at the study's full settings: a depth-limited tree, an 800-tree
     unlimited-depth forest (min leaf 2), 1000 extra trees and 500 boosting rounds
     at rate 0.05, depth 8, row subsample 0.9."""
     return [mdl.decision_tree(10), mdl.random_forest(800, mdl.MAX_TREE_DEPTH, 2),
