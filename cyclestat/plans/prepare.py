@@ -21,7 +21,7 @@ from cyclestat.operators import dependence as dep_ops
 from cyclestat.operators import split as ops
 from cyclestat.operators import transform as tf
 from cyclestat.plans.readings import model_rows, readings
-from cyclestat.session import scratch_path
+from cyclestat.session import ensure_checkpoint_dir, scratch_path
 from cyclestat.sources.feed import MEASURES, readings_sql
 
 KEYS = ["station_id", "ts"]
@@ -30,8 +30,14 @@ SEED = 42
 
 
 def split_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Model rows with their time split (``split`` column)."""
-    return ops.temporal_split(model_rows(spark, root)).drop("pos")
+    """Model rows with their time split (``split`` column).
+
+    The split reads its input several times (time quantiles, bucket counts,
+    positions), so the model rows are written once to the session's
+    checkpoint folder first rather than re-derived from the raw feed each time.
+    """
+    ensure_checkpoint_dir(spark)
+    return ops.temporal_split(model_rows(spark, root).checkpoint()).drop("pos")
 
 
 def train_rows(spark: SparkSession, root: str) -> DataFrame:
