@@ -124,6 +124,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         .where(100 * common >= round(100 * similarity) * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
+def _plausible(held: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
+    """Adds ``common``, the most shingles a class can share, and drops members that cannot be similar to any other.
+
+    A shingle that only one of the classes has is never shared. In a crowd of
+    copies that went too far apart, those shingles alone rule out nearly all
+    pairs. The best partner of a class has as many shingles as it can share,
+    or the nearest number that the band offers. No similar pair is lost.
+    """
+    crowd = held.select(F.col("class").alias("id")).distinct()
+    alone = full.join(crowd, "id", "left_semi").select("id", F.explode("shingles").alias("shingle")) \
+        .groupBy("shingle").agg(F.count("*").alias("held"), F.min("id").alias("class")).where("held = 1") \
+        .groupBy("class").agg(F.count("*").alias("alone"))
+    sizes = held.groupBy("band").agg(F.min("n").alias("low_n"), F.max("n").alias("high_n"))
+    held = held.join(alone, "class", "left").join(sizes, "band").withColumn(
+        "common", F.col("n") - F.coalesce("alone", F.lit(0)))
+    partner = F.greatest("low_n", F.least("high_n", "common"))
+    return held.where(F.col("common") >= similarity * (F.col("n") + partner - F.col("common")) - 1e-9) \
+        .drop("alone", "low_n", "high_n").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
                     similarity: float = MIN_SIMILARITY, bands: int = BANDS, band_size: int = BAND_SIZE) -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others.
@@ -133,7 +153,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without words has none and stands alone. Documents with equal sets are
     compared once. Where documents share a band, all are compared with the best
     connected one, then with the best one not joined to it, and at last each
-    with every one in another group; pairs already joined need no comparison.
+    with every one in another group that it can be similar to.
     Rows without an id are left out, and repeated ids count once per row.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
@@ -160,8 +180,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             split = held.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
             held = held.join(split.where("low != high").select("band"), "band")
         if turn == "rest":
-            other = held.select("band", F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-            met = held.withColumnRenamed("class", "a").join(other, "band").where("component < component_b")
+            held = _plausible(held, full, similarity)
+            other = held.select("band", F.col("class").alias("b"), F.col("n").alias("n_b"),
+                                F.col("common").alias("common_b"), F.col("component").alias("component_b"))
+            most = F.least("common", "common_b")
+            met = held.withColumnRenamed("class", "a").join(other, "band").where("component < component_b").where(
+                most >= similarity * (F.col("n") + F.col("n_b") - most) - 1e-9)
         else:
             centres = held.groupBy("band").agg(F.max(F.struct("degree", "class", "n", "component")).alias("c"))
             if turn == "second":
