@@ -32,16 +32,25 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _GOLDEN)
-_POWERS: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+class _Powers:
+    """Powers of the hash base and of its inverse modulo 2^64, grown as needed and never sent along with tasks."""
 
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
 
-def _powers(kind: str, n: int) -> np.ndarray:
-    """Powers of the hash base ("up") or of its inverse modulo 2^64 ("down")."""
-    if len(_POWERS[kind]) < n:
-        table = np.full(max(n, CHUNK_BYTES + 1), _BASE if kind == "up" else pow(_BASE, -1, 1 << 64), np.uint64)
-        table[0] = 1
-        _POWERS[kind] = np.multiply.accumulate(table)
-    return _POWERS[kind][:n]
+    def __reduce__(self):
+        return _Powers, ()
+
+    def grow(self, n: int) -> None:
+        if len(self.up) < n:
+            size = max(n, CHUNK_BYTES + 1)
+            for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
+                table = np.full(size, base, np.uint64)
+                table[0] = 1
+                setattr(self, name, np.multiply.accumulate(table))
+
+
+_POWERS = _Powers()
 
 
 #: True for the bytes of a word that ends at ASCII white space.
@@ -113,9 +122,10 @@ class SpanHash:
     """Hashes of any spans of a chunk's bytes, each in constant time."""
 
     def __init__(self, data: np.ndarray):
+        _POWERS.grow(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * _powers("up", len(data)), out=self.sums[1:])
-        self.down = _powers("down", len(data) + 1)
+        np.cumsum(_BYTE_VALUES[data] * _POWERS.up[:len(data)], out=self.sums[1:])
+        self.down = _POWERS.down
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
