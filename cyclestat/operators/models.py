@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cyclestat.operators.metrics import regression_metrics
 
-# MLlib trees accept depths up to 30; "unlimited" maps to it.
+# The deepest trees that MLlib grows, for forests without a depth limit. A deeper request fails.
 MAX_TREE_DEPTH = 30
 # Histogram memory per pass for tree learners: more nodes per pass means fewer passes over the data.
 TREE_MEMORY_MB = 1024
@@ -63,11 +63,11 @@ def lasso(alpha: float, name: str | None = None) -> ModelSpec:
 
 
 def decision_tree(depth: int = 10, name: str = "Decision Tree") -> ModelSpec:
-    return ModelSpec(name, "tree", DecisionTreeRegressor(maxDepth=min(depth, MAX_TREE_DEPTH), seed=42))
+    return ModelSpec(name, "tree", DecisionTreeRegressor(maxDepth=depth, seed=42))
 
 
 def random_forest(trees: int = 100, depth: int = 15, min_leaf: int = 1, name: str = "Random Forest") -> ModelSpec:
-    return ModelSpec(name, "bagging", RandomForestRegressor(numTrees=trees, maxDepth=min(depth, MAX_TREE_DEPTH),
+    return ModelSpec(name, "bagging", RandomForestRegressor(numTrees=trees, maxDepth=depth,
                                                             minInstancesPerNode=min_leaf, featureSubsetStrategy="onethird",
                                                             maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, seed=42))
 
@@ -79,7 +79,7 @@ def extra_trees(trees: int = 100, depth: int = 15, name: str = "Extra Trees") ->
     feature subset per node and using every row (no bootstrap) gives
     the randomised-forest behaviour without a custom tree builder.
     """
-    return ModelSpec(name, "bagging", RandomForestRegressor(numTrees=trees, maxDepth=min(depth, MAX_TREE_DEPTH),
+    return ModelSpec(name, "bagging", RandomForestRegressor(numTrees=trees, maxDepth=depth,
                                                             bootstrap=False, featureSubsetStrategy="sqrt",
                                                             maxBins=16, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
                                                             seed=7))

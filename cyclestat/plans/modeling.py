@@ -132,11 +132,10 @@ def _label_stats(table: DataFrame) -> tuple[int, float]:
 
 
 def candidate_models(table: DataFrame) -> list[mdl.ModelSpec]:
-    """The algorithm-comparison candidates: linear models and tree models at the
-    low end of a tuning grid (50 trees, depth 10; 20 boosting rounds)."""
+    """The algorithm-comparison candidates: linear models, a tree, a forest of 100 trees and 100 boosting rounds."""
     n, s = _label_stats(table)
     return [mdl.linear(), mdl.ridge(1.0, n, s, "Ridge Regression"), mdl.lasso(1.0, "Lasso Regression"),
-            mdl.decision_tree(10), mdl.random_forest(50, 10, 1), mdl.gradient_boosting(20, 0.1, 6, 0.8)]
+            mdl.decision_tree(10), mdl.random_forest(100, 20, 1), mdl.gradient_boosting(100, 0.1, 6, 0.8)]
 
 
 def evaluate_models(table: DataFrame, specs: list[mdl.ModelSpec], features: list[str] = SCORING,
@@ -227,8 +226,10 @@ def voting_blend(spark: SparkSession, root: str) -> DataFrame:
     table = model_table(spark, root).persist()
     n, s = _label_stats(table)
     specs = [mdl.linear(), mdl.ridge(0.01, n, s, "Ridge (alpha=0.01)"), mdl.decision_tree(8),
-             mdl.random_forest(20, 8)]
-    _, fitted = evaluate_models(table, specs)
+             mdl.gradient_boosting(50, 0.1, 5, 0.9)]
+    runs, fitted = evaluate_models(table, specs)
+    if len(fitted) < len(specs):  # a blend of fewer models would be another blend
+        raise RuntimeError(f"models failed to fit: {[r.asDict() for r in runs.where('fit_seconds is null').collect()]}")
     preds = _predictions(table, fitted).persist()
     val = regression_metrics(preds.where(F.col("split") == "validation"), "label", "prediction", ["model"]).collect()
     r2 = {r["model"]: max(r["r2"] or 0.0, 0.0) for r in val}
@@ -236,7 +237,7 @@ def voting_blend(spark: SparkSession, root: str) -> DataFrame:
         r2 = {k: 1.0 for k in r2}  # no model beats the mean: fall back to equal weights
     names = list(fitted)
     blends = [blend(preds, {k: 1.0 for k in names}, "Voting (equal)"),
-              blend(preds, {names[0]: 1.2, names[1]: 0.8, **{k: 1.0 for k in names[2:]}}, "Voting (weighted)"),
+              blend(preds, {**{k: 1.0 for k in names}, specs[0].name: 1.2, specs[1].name: 0.8}, "Voting (weighted)"),
               blend(preds, r2, "Validation R2 blend")]
     allp = preds
     for b in blends:
@@ -248,7 +249,7 @@ def stacking_ensembles(spark: SparkSession, root: str, folds: int = 5) -> DataFr
     """Linear meta-model on in-sample or out-of-fold base predictions; bases refitted on all train rows."""
     table = model_table(spark, root).persist()
     train = _train(table)
-    bases = [mdl.linear(), mdl.decision_tree(8), mdl.random_forest(20, 8)]
+    bases = [mdl.linear(), mdl.decision_tree(8), mdl.gradient_boosting(50, 0.1, 5, 0.9)]
     full = {b.name: mdl.pipeline(b, SCORING).fit(train) for b in bases}
 
     def base_matrix(df: DataFrame, models: dict) -> DataFrame:
@@ -306,7 +307,9 @@ def grid_search(spark: SparkSession, root: str, folds: int = 3) -> DataFrame:
         mses = []
         for f in range(1, folds + 1):
             fold = roles.where(F.col("fold") == f)
-            model = mdl.pipeline(mdl.ridge(alpha, n, s), SCORING).fit(fold.where(F.col("role") == "train"))
+            seen = fold.where(F.col("role") == "train")
+            size = seen.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("s")).first()
+            model = mdl.pipeline(mdl.ridge(alpha, size["n"], size["s"] or 1.0), SCORING).fit(seen)
             m = regression_metrics(model.transform(fold.where(F.col("role") == "test")), "label", "prediction").first()
             mses.append(float(m["mse"]))
         scores.append((alpha, sum(mses) / len(mses)))

@@ -22,9 +22,12 @@ COMBINER_FAMILIES = ["voting", "stacking"]
 
 
 def latest_ok_runs(spark: SparkSession, root: str, key: tuple[str, ...] = ("study_id", "model", "feature_set",
-                                                                            "sample_ratio")) -> DataFrame:
-    """Successful runs with ``model`` = trimmed name, latest per fit key (ties: larger run_id)."""
+                                                                            "sample_ratio"),
+                   experiment: str | None = None) -> DataFrame:
+    """Successful runs, of one experiment if given, with ``model`` = trimmed name; latest per fit key (ties: larger run_id)."""
     runs = read_table(spark, root, "model_runs").where(F.col("status") == "ok")
+    if experiment:
+        runs = runs.where(F.col("experiment") == experiment)
     runs = runs.withColumn("model", F.trim("model_name"))
     w = Window.partitionBy(*key).orderBy(F.col("finished_at").desc(), F.col("run_id").desc())
     return runs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
@@ -99,8 +102,7 @@ def normalized_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def curve_runs(spark: SparkSession, root: str) -> DataFrame:
     """Learning-curve fits: latest successful run per (study, model, ratio)."""
-    runs = latest_ok_runs(spark, root, ("study_id", "model", "sample_ratio"))
-    return runs.where(F.col("experiment") == "sample_size")
+    return latest_ok_runs(spark, root, ("study_id", "model", "sample_ratio"), "sample_size")
 
 
 def curve_gains(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +120,8 @@ def curve_gains(spark: SparkSession, root: str) -> DataFrame:
     return per.where(F.col("n_ratios") >= 2).select(
         "study_id", "model", "n_ratios", "mean_gain", "plateau_ratio",
         (100.0 * F.try_divide(F.col("_first") - F.col("_last"), F.col("_last"))).alias("final_gap"),
-        F.greatest(F.lit(0.0), 100.0 * F.try_divide(F.col("_r50") - F.col("_r100"), F.col("_r100"))).alias("efficiency"))
+        F.when(F.col("_r50").isNotNull() & F.col("_r100").isNotNull(), F.greatest(
+            F.lit(0.0), 100.0 * F.try_divide(F.col("_r50") - F.col("_r100"), F.col("_r100")))).alias("efficiency"))
 
 
 def minimum_sample(spark: SparkSession, root: str, target: float = RMSE_TARGET) -> DataFrame:
@@ -186,10 +189,10 @@ SELECT study_id, model, r2_score, rmse_score, mae_score, mape_score,
 FROM s"""
 
 _CURVE = """
-WITH runs AS (SELECT *, trim(model_name) AS model FROM model_runs WHERE status = 'ok'),
+WITH runs AS (SELECT *, trim(model_name) AS model FROM model_runs WHERE status = 'ok' AND experiment = 'sample_size'),
 curve AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY study_id, model, sample_ratio
                                                      ORDER BY finished_at DESC, run_id DESC) AS rk FROM runs)
-          WHERE rk = 1 AND experiment = 'sample_size')"""
+          WHERE rk = 1)"""
 
 CURVE_GAINS_SQL = _CURVE + """,
 g AS (SELECT *, 100.0 * (lag(test_rmse) OVER w - test_rmse) / nullif(lag(test_rmse) OVER w, 0) AS gain
@@ -198,8 +201,10 @@ SELECT study_id, model, CAST(count(*) AS INTEGER) AS n_ratios, avg(gain) AS mean
        min(sample_ratio) FILTER (WHERE gain < 1) AS plateau_ratio,
        100.0 * (arg_min(test_rmse, sample_ratio) - arg_max(test_rmse, sample_ratio))
              / nullif(arg_max(test_rmse, sample_ratio), 0) AS final_gap,
-       greatest(0.0, 100.0 * (max(test_rmse) FILTER (WHERE sample_ratio = 0.5) - max(test_rmse) FILTER (WHERE sample_ratio = 1.0))
-             / nullif(max(test_rmse) FILTER (WHERE sample_ratio = 1.0), 0)) AS efficiency
+       CASE WHEN max(test_rmse) FILTER (WHERE sample_ratio = 0.5) IS NOT NULL
+             AND max(test_rmse) FILTER (WHERE sample_ratio = 1.0) IS NOT NULL
+            THEN greatest(0.0, 100.0 * (max(test_rmse) FILTER (WHERE sample_ratio = 0.5) - max(test_rmse) FILTER (WHERE sample_ratio = 1.0))
+             / nullif(max(test_rmse) FILTER (WHERE sample_ratio = 1.0), 0)) END AS efficiency
 FROM g GROUP BY study_id, model HAVING count(*) >= 2"""
 
 MINIMUM_SAMPLE_SQL = _CURVE + """

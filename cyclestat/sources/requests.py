@@ -1,9 +1,10 @@
 """Scoring requests: JSON payloads to the 15 model inputs in training order.
 
 A payload is parsed once into a string map on the executors (``from_json``),
-so a malformed or non-object payload becomes null and goes to quarantine.
-Inputs are read by exact key; numbers and numeric text become doubles, and
-an absent, null or non-numeric input becomes 0.
+so a malformed or non-object payload becomes null and goes to quarantine, as
+does one with single quotes or with text after the object.
+Inputs are read by exact key; numbers and decimal text become doubles, and
+an absent, null or other input becomes 0.
 """
 
 from __future__ import annotations
@@ -16,16 +17,24 @@ SCORING_FEATURES = ["hour", "temperature", "humidity", "wind", "visibility", "de
                     "year", "month", "weekday", "season_code", "holiday_code", "functioning_code"]
 
 
+# Decimal numbers; casts alone would also take "5d", "NaN" and "Infinity".
+DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _parsed(requests: DataFrame) -> DataFrame:
     unique = requests.dropDuplicates(["request_id"])  # a retried request repeats all its values
-    return unique.withColumn("_m", F.from_json("payload", "map<string,string>"))
+    strict = {"allowSingleQuotes": "false"}
+    # The parser stops after the first value; as the only element of a list, text after it makes the list invalid.
+    alone = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<map<string,string>>", strict)
+    whole = F.col("payload").rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(alone) == 1)
+    return unique.withColumn("_m", F.when(whole, F.get(alone, F.lit(0))))
 
 
 def align_requests(requests: DataFrame, features: list[str] = SCORING_FEATURES) -> DataFrame:
     """One row per valid request: the inputs in order, n_missing and n_extra."""
     p = _parsed(requests).where(F.col("_m").isNotNull())
     m = F.col("_m")
-    values = {f: F.coalesce(m[f].try_cast("double"), F.lit(0.0)) for f in features}
+    values = {f: F.coalesce(F.when(m[f].rlike(DECIMAL), m[f].try_cast("double")), F.lit(0.0)) for f in features}
     missing = [(~F.map_contains_key(m, f) | m[f].isNull()).cast("int") for f in features]
     known = F.array(*[F.lit(f) for f in features])
     extra = F.size(F.filter(F.map_keys(m), lambda k: ~F.array_contains(known, k)))
