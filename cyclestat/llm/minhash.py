@@ -25,6 +25,8 @@ MIN_SIMILARITY = 0.75
 #: With 32 bands of 4 coordinates, one pair in 200,000 at a similarity of 0.75 shares no band.
 BANDS = 32
 BAND_SIZE = 4
+#: Length of a parity string, in words of 64 bits.
+PARITY_WORDS = 16
 
 _ROUND_SEED = np.uint64(0xA0761D6478BD642F)
 
@@ -101,6 +103,19 @@ def _signatures(docs: DataFrame, n: int, bands: int, band_size: int) -> DataFram
     return docs.mapInArrow(run, f"id {kind}, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>")
 
 
+def parity(row: np.ndarray, value: np.ndarray, n_rows: int) -> np.ndarray:
+    """A bit string per row, as ``PARITY_WORDS`` integers: which bits an odd number of its shingles fall on.
+
+    Shingles that two sets share cancel out, so two sets differ in at least as many shingles as their strings in bits.
+    """
+    size = 64 * PARITY_WORDS
+    bit = (mix(value + np.uint64(3)) % np.uint64(size)).astype(np.int64)
+    place, times = np.unique(row.astype(np.int64) * size + bit, return_counts=True)
+    bits = np.zeros(n_rows * size, np.uint8)
+    bits[place[times % 2 == 1]] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _shingle_sets(docs: DataFrame, n: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,10 +124,14 @@ def _shingle_sets(docs: DataFrame, n: int) -> DataFrame:
                 bounds = np.searchsorted(row, np.arange(chunk.rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, chunk.rows),
-                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(value.view(np.int64)))],
-                    names=["id", "shingles"])
+                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(value.view(np.int64))),
+                     pa.ListArray.from_arrays(
+                         pa.array(np.arange(chunk.rows + 1, dtype=np.int32) * np.int32(PARITY_WORDS)),
+                         pa.array(parity(row, value, chunk.rows)))],
+                    names=["id", "shingles", "parity"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<bigint>")
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"id {kind}, shingles array<bigint>, parity array<bigint>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -125,7 +144,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def _plausible(held: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
-    """Adds ``common``, the most shingles a class can share, and drops members that cannot be similar to any other.
+    """Adds ``common``, the most shingles a class can share, and ``parity``; drops members that cannot be similar to any.
 
     A shingle that only one of the classes has is never shared. In a crowd of
     copies that went too far apart, those shingles alone rule out nearly all
@@ -141,7 +160,7 @@ def _plausible(held: DataFrame, full: DataFrame, similarity: float) -> DataFrame
         "common", F.col("n") - F.coalesce("alone", F.lit(0)))
     partner = F.greatest("low_n", F.least("high_n", "common"))
     return held.where(F.col("common") >= similarity * (F.col("n") + partner - F.col("common")) - 1e-9) \
-        .drop("alone", "low_n", "high_n").checkpoint()
+        .drop("alone", "low_n", "high_n").join(full.select(F.col("id").alias("class"), "parity"), "class").checkpoint()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -153,7 +172,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without words has none and stands alone. Documents with equal sets are
     compared once. Where documents share a band, all are compared with the best
     connected one, then with the best one not joined to it, and at last each
-    with every one in another group that it can be similar to.
+    with every one in another group that it can be similar to, as far as their
+    counts and parity strings tell.
     Rows without an id are left out, and repeated ids count once per row.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
@@ -182,10 +202,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if turn == "rest":
             held = _plausible(held, full, similarity)
             other = held.select("band", F.col("class").alias("b"), F.col("n").alias("n_b"),
-                                F.col("common").alias("common_b"), F.col("component").alias("component_b"))
+                                F.col("common").alias("common_b"), F.col("component").alias("component_b"),
+                                F.col("parity").alias("parity_b"))
             most = F.least("common", "common_b")
+            apart = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i))))
+                        for i in range(PARITY_WORDS))
             met = held.withColumnRenamed("class", "a").join(other, "band").where("component < component_b").where(
-                most >= similarity * (F.col("n") + F.col("n_b") - most) - 1e-9)
+                most >= similarity * (F.col("n") + F.col("n_b") - most) - 1e-9).where(
+                (1 + similarity) * apart <= (1 - similarity) * (F.col("n") + F.col("n_b")) + 1e-6)
         else:
             centres = held.groupBy("band").agg(F.max(F.struct("degree", "class", "n", "component")).alias("c"))
             if turn == "second":
