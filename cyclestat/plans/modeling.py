@@ -271,7 +271,7 @@ def stacking_ensembles(spark: SparkSession, root: str, folds: int = 5) -> DataFr
         fit_part = fold_rows.where(F.col("fold") != f)
         held = fold_rows.where(F.col("fold") == f)
         models = {b.name: mdl.pipeline(b, SCORING).fit(fit_part) for b in bases}
-        part = base_matrix(held.drop("fold", "pos"), models)
+        part = base_matrix(held.drop("fold"), models)
         oof = part if oof is None else oof.unionByName(part)
     meta_oof = mdl.pipeline(mdl.linear("Stacking (out-of-fold)"), pcols).fit(oof)
     results.append(meta_oof.transform(level1).select("split", "label", "prediction",
@@ -501,7 +501,7 @@ def stratified_models(spark: SparkSession, root: str, min_rows: int = 500) -> Da
         n = part.count()
         if n < min_rows:
             continue
-        stratum = split_ops.temporal_split(part).drop("pos").withColumns(scoring_columns())
+        stratum = split_ops.temporal_split(part).withColumns(scoring_columns())
         stratum = mdl.fill_features(stratum.withColumn("label", F.col("demand").cast("double")), SCORING)
         runs, _ = evaluate_models(stratum, [mdl.linear(), mdl.decision_tree(8)], study=f"season_{season}")
         for r in runs.collect():

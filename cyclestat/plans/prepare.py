@@ -29,15 +29,15 @@ FEATURES = ["hour", *MEASURES]
 SEED = 42
 
 
-def split_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Model rows with their time split (``split`` column).
+def split_rows(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Model rows (or only the given columns) with their time split (``split`` column).
 
-    The split reads its input several times (time quantiles, bucket counts,
-    positions), so the model rows are written once to the session's
-    checkpoint folder first rather than re-derived from the raw feed each time.
+    The split reads its input three times (counts per hour, rows at the cuts,
+    labels), so the model rows are written once to the session's checkpoint
+    folder first rather than re-derived from the raw feed each time.
     """
     ensure_checkpoint_dir(spark)
-    return ops.temporal_split(model_rows(spark, root).checkpoint()).drop("pos")
+    return ops.temporal_split(model_rows(spark, root).select(*(columns or ["*"])).checkpoint())
 
 
 def train_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -46,12 +46,12 @@ def train_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     """Time-ordered 70/15/15 split of the model rows."""
-    return split_rows(spark, root).select(*KEYS, "split")
+    return split_rows(spark, root, KEYS).select(*KEYS, "split")
 
 
 def random_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Seeded 70/15/15 split: 30% held out (rounded up), then halved (test rounded up)."""
-    return ops.random_split(model_rows(spark, root), KEYS, seed).select(*KEYS, "split")
+    return ops.random_split(model_rows(spark, root).select(*KEYS), KEYS, seed).select(*KEYS, "split")
 
 
 def stratified_split(spark: SparkSession, root: str, bins: int = 5, test: float = 0.2,
@@ -76,7 +76,7 @@ def k_folds(spark: SparkSession, root: str, k: int = 5, shuffle: bool = True, se
 
 def subsample(spark: SparkSession, root: str, ratio: float = 0.5, seed: int = SEED) -> DataFrame:
     """Exactly floor(n*ratio) train rows drawn by seed."""
-    return ops.subsample(train_rows(spark, root).select(*KEYS), KEYS, ratio, seed).select(*KEYS)
+    return ops.subsample(split_rows(spark, root, KEYS).where("split = 'train'").select(*KEYS), KEYS, ratio, seed).select(*KEYS)
 
 
 def export_splits(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -154,21 +154,21 @@ def select_by_mutual_info(spark: SparkSession, root: str, k: int = 20, bins: int
 
 def winsorize_demand(spark: SparkSession, root: str, factor: float = 1.5) -> DataFrame:
     """Demand clamped to the IQR fences of the train rows; every row kept."""
-    rows = split_rows(spark, root)
+    rows = split_rows(spark, root, [*KEYS, "demand"])
     fences = tf.fit_fences(rows.where(F.col("split") == "train"), "demand", factor)
     return tf.clamp(rows, fences, "demand", "demand_clamped").select(*KEYS, "demand", "demand_clamped")
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
     """Weather measures standardised with train mean and population deviation."""
-    rows = split_rows(spark, root)
+    rows = split_rows(spark, root, [*KEYS, *MEASURES])
     stats = tf.fit_standard(rows.where(F.col("split") == "train"), MEASURES)
     return tf.apply_scaling(rows, stats, MEASURES).select(*KEYS, *MEASURES)
 
 
 def robust_scale(spark: SparkSession, root: str) -> DataFrame:
     """Weather measures scaled as (x - train median) / train IQR."""
-    rows = split_rows(spark, root)
+    rows = split_rows(spark, root, [*KEYS, *MEASURES])
     stats = tf.fit_robust(rows.where(F.col("split") == "train"), MEASURES)
     return tf.apply_scaling(rows, stats, MEASURES).select(*KEYS, *MEASURES)
 

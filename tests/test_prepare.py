@@ -67,3 +67,26 @@ def test_folds_do_not_leak(spark, root):
     b = {(r.fold, r.role): r for r in bounds}
     for f in (1, 2, 3):
         assert b[(f, "train")].hi <= b[(f, "test")].lo
+
+
+@pytest.mark.parametrize("n_stations,n_hours", [(1, 3), (23, 1), (23, 4), (7, 30), (0, 0)])
+def test_cuts_inside_an_hour_follow_the_station(spark, n_stations, n_hours):
+    """Many stations share an hour, so that the cuts fall between stations of one hour."""
+    keys = [(hour, station) for hour in range(n_hours) for station in range(n_stations)]
+    df = spark.createDataFrame(keys[::-1], "hour int, station_id int").select(
+        "station_id", F.expr("timestamp_ntz'2018-03-01 20:00:00' + make_interval(0, 0, 0, 0, hour)").alias("ts"))
+    n = len(keys)
+
+    def in_order(rows, column):
+        return [r[column] for r in sorted(rows.collect(), key=lambda r: (r.ts, r.station_id))]
+
+    train, validation, test = split_ops.exact_split_sizes(n)
+    assert in_order(split_ops.temporal_split(df), "split") == (
+        ["train"] * train + ["validation"] * validation + ["test"] * test)
+    folds = [f + 1 for f in range(5) for _ in range(n // 5 + (f < n % 5))]
+    assert in_order(split_ops.k_folds(df, ["station_id", "ts"], shuffle=False), "fold") == folds
+    size = n // 4
+    for fold in (1, 2, 3):
+        rows = split_ops.expanding_folds(df, 3).where(F.col("fold") == fold)
+        first = n - (4 - fold) * size
+        assert in_order(rows, "role") == ["train"] * first + ["test"] * size
