@@ -72,7 +72,7 @@ def random_forest(trees: int = 100, depth: int = 15, min_leaf: int = 1, name: st
                                                             maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, seed=42))
 
 
-def extra_trees(trees: int = 100, depth: int = 15, name: str = "Extra Trees") -> ModelSpec:
+def feature_subset_forest(trees: int = 100, depth: int = 15, name: str = "Feature Subset Forest") -> ModelSpec:
     """Forest on all rows with random feature subsets at every split.
 
     MLlib grows trees from binned candidate thresholds; drawing the

@@ -188,18 +188,22 @@ def ridge_lasso_fits(spark: SparkSession, root: str) -> DataFrame:
                                       "n_nonzero int, fit_seconds double")
 
 
-def tree_specs() -> list[mdl.ModelSpec]:
-    """Tree models at the study's full settings: a depth-limited tree, an 800-tree
-    unlimited-depth forest (min leaf 2), 1000 extra trees and 500 boosting rounds
-    at rate 0.05, depth 8, row subsample 0.9."""
-    return [mdl.decision_tree(10), mdl.random_forest(800, mdl.MAX_TREE_DEPTH, 2),
-            mdl.extra_trees(1000, mdl.MAX_TREE_DEPTH), mdl.gradient_boosting(500, 0.05, 8, 0.9)]
+def unlimited_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of an 800-tree random forest of demand, as deep as MLlib grows trees, with two rows in a leaf at least."""
+    spec = mdl.random_forest(800, mdl.MAX_TREE_DEPTH, 2)
+    return evaluate_models(model_table(spark, root), [spec], study="unlimited_forest")[0]
 
 
-def tree_ensembles(spark: SparkSession, root: str) -> DataFrame:
-    """Decision tree, random forest, extra trees and gradient boosting of demand."""
-    runs, _ = evaluate_models(model_table(spark, root), tree_specs(), study="tree_ensembles")
-    return runs
+def feature_subset_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of 1000 trees of demand that all see every row, with random features at each split."""
+    spec = mdl.feature_subset_forest(1000, mdl.MAX_TREE_DEPTH)
+    return evaluate_models(model_table(spark, root), [spec], study="feature_subset_forest")[0]
+
+
+def slow_boosting(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of 500 boosting rounds of demand at rate 0.05, depth 8, each on 90% of the rows."""
+    spec = mdl.gradient_boosting(500, 0.05, 8, 0.9)
+    return evaluate_models(model_table(spark, root), [spec], study="slow_boosting")[0]
 
 
 def _predictions(table: DataFrame, fitted: dict) -> DataFrame:
