@@ -96,10 +96,11 @@ def write_readings(readings: DataFrame, path: str) -> str:
     """Write current readings partitioned by month of ts.
 
     Dynamic partition overwrite replaces exactly the months present in the
-    input, so re-running on the same input leaves the table unchanged.
+    input, so re-running on the same input leaves the table unchanged. A large
+    month is spread over several tasks and files.
     """
     (readings.withColumn("month", F.date_format("ts", "yyyy-MM"))
-     .repartition("month")
+     .hint("rebalance", "month")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("month")

@@ -33,6 +33,16 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
+def _stored(spark: SparkSession, target: str) -> DataFrame | None:
+    """The stored readings, or None where nothing is stored yet; any other failure to read them stops the batch."""
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            return None
+        raise
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
     """Merge one micro-batch of raw feed lines into the target and quarantine tables."""
     spark = batch.sparkSession
@@ -47,14 +57,15 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str)
     if not months:
         batch.unpersist()
         return
-    try:
-        existing = spark.read.parquet(target).where(F.col("month").isin(*months))
-        merged = _latest_per_key(existing.select(*fresh.columns).unionByName(fresh))
-    except AnalysisException:  # no target yet: the first batch creates it
+    existing = _stored(spark, target)
+    if existing is None:  # the first batch creates the target
         merged = fresh
+    else:
+        existing = existing.where(F.col("month").isin(*months))
+        merged = _latest_per_key(existing.select(*fresh.columns).unionByName(fresh))
     staged = scratch_path(spark, f"upsert-{batch_id}")
     merged.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition("month").write.mode("overwrite")
+    (spark.read.parquet(staged).hint("rebalance", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
     batch.unpersist()
 

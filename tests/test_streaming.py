@@ -1,4 +1,6 @@
 import pyspark.sql.functions as F
+import pytest
+from pyspark.errors import AnalysisException
 
 from cyclestat.plans import readings as plans
 from cyclestat.streaming import readings as stream
@@ -42,3 +44,13 @@ def test_replayed_batch_changes_nothing(spark, small_root, tmp_path):
     first = sorted(stream.read_target(spark, target).collect())
     stream.upsert_batch(raw, 0, target, quarantine)
     assert sorted(stream.read_target(spark, target).collect()) == first
+
+
+def test_unreadable_target_stops_the_batch(spark, small_root, tmp_path):
+    """A stored table with other columns must not be replaced by the batch."""
+    target = str(tmp_path / "target")
+    spark.sql("SELECT 1 AS other, '2018-01' AS month").write.partitionBy("month").parquet(target)
+    batch = plans.raw_feed(spark, small_root)
+    with pytest.raises(AnalysisException):
+        stream.upsert_batch(batch, 0, target, str(tmp_path / "quarantine"))
+    assert spark.read.parquet(target).count() == 1
