@@ -29,7 +29,7 @@ def persistence_predictions(spark: SparkSession, root: str) -> DataFrame:
 def persistence_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Error metrics of the persistence forecast per split, with MASE."""
     p = persistence_predictions(spark, root)
-    m = ops.regression_metrics(p, "demand", "pred", ["split"])
+    m = ops.regression_metrics(p, "demand", "pred", ["split"], median=True)
     lagged = ts_ops.with_row_lags(p, ["split", "station_id"], "ts", "demand", [1], prefix="_prev")
     steps = ops.mean_abs_step(lagged, "_prev1", "demand", ["split"])
     return m.join(steps, "split", "left").select(
