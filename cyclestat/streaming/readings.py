@@ -8,10 +8,14 @@ latest recorded_at (ties: larger reading_id) wins, whichever batch it came in.
 The upsert rewrites only the month partitions the batch touches: it merges
 the batch with those partitions, stages the result under the checkpoint root
 and overwrites the months from the staged copy (dynamic partition overwrite).
-Because "keep the latest line per key" gives the same result however often a
-line is applied, replaying a batch after a failure changes nothing, and the
-stream checkpoint makes sure no input is skipped. The final table therefore
-equals the batch load of all input, independent of batch boundaries.
+A stop during the overwrite can leave months missing, so a complete staged
+copy is recorded under its batch id first, and a replay of the batch finishes
+from that copy instead of merging with what is left of the target.
+
+"Keep the latest line per key" gives the same result however often a line is
+applied, so replaying a batch changes nothing, and the stream checkpoint makes
+sure no input is skipped. The final table therefore equals the batch load of
+all input, independent of batch boundaries.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 def _stored(spark: SparkSession, target: str) -> DataFrame | None:
-    """The stored readings, or None where nothing is stored yet; any other failure to read them stops the batch."""
+    """The stored table, or None where nothing is stored yet; any other failure to read it stops the batch."""
     try:
         return spark.read.parquet(target)
     except AnalysisException as error:
@@ -43,9 +47,24 @@ def _stored(spark: SparkSession, target: str) -> DataFrame | None:
         raise
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
-    """Merge one micro-batch of raw feed lines into the target and quarantine tables."""
+def _replace_months(rows: DataFrame, target: str) -> None:
+    """Overwrite the months of ``rows`` in the target; other months stay."""
+    (rows.hint("rebalance", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str, staging: str) -> None:
+    """Merge one micro-batch of raw feed lines into the target and quarantine tables.
+
+    ``staging`` belongs to one stream: it records where the merged months of
+    each of its batch ids are staged.
+    """
     spark = batch.sparkSession
+    record = f"{staging}/{batch_id}"
+    staged = _stored(spark, record)
+    if staged is not None:  # an earlier attempt stopped during or after the overwrite
+        _replace_months(spark.read.parquet(staged.first()["path"]), target)
+        return
     batch = batch.persist()
     tagged = feed.tag_lines(batch)
     bad = tagged.where(F.col("reason").isNotNull()).select("reading_id", "reason").dropDuplicates(["reading_id"])
@@ -63,10 +82,10 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str)
     else:
         existing = existing.where(F.col("month").isin(*months))
         merged = _latest_per_key(existing.select(*fresh.columns).unionByName(fresh))
-    staged = scratch_path(spark, f"upsert-{batch_id}")
-    merged.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).hint("rebalance", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
+    path = scratch_path(spark, f"upsert-{batch_id}")
+    merged.write.parquet(path)
+    spark.range(1).select(F.lit(path).alias("path")).coalesce(1).write.mode("append").parquet(record)
+    _replace_months(spark.read.parquet(path), target)
     batch.unpersist()
 
 
@@ -83,8 +102,11 @@ def start_readings_stream(spark: SparkSession, source: str, target: str, quarant
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(df, bid, target, quarantine))
-              .option("checkpointLocation", checkpoint or f"{checkpoint_root(spark)}/cyclestat/stream-readings"))
+    checkpoint = checkpoint or f"{checkpoint_root(spark)}/cyclestat/stream-readings"
+    # Inside the checkpoint: whoever deletes it to start over deletes the records of its batch ids too.
+    writer = (stream.writeStream.foreachBatch(
+        lambda df, bid: upsert_batch(df, bid, target, quarantine, f"{checkpoint}/staged"))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

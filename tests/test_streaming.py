@@ -1,3 +1,5 @@
+import shutil
+
 import pyspark.sql.functions as F
 import pytest
 from pyspark.errors import AnalysisException
@@ -39,11 +41,31 @@ def test_stream_equals_batch_load_across_restarts(spark, small_root, tmp_path):
 
 def test_replayed_batch_changes_nothing(spark, small_root, tmp_path):
     raw = plans.raw_feed(spark, small_root)
-    target, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
-    stream.upsert_batch(raw, 0, target, quarantine)
+    target, quarantine, staging = (str(tmp_path / x) for x in ("t", "q", "s"))
+    stream.upsert_batch(raw, 0, target, quarantine, staging)
     first = sorted(stream.read_target(spark, target).collect())
-    stream.upsert_batch(raw, 0, target, quarantine)
-    assert sorted(stream.read_target(spark, target).collect()) == first
+    for batch_id in (0, 1):  # a replay, and the same lines in a later batch
+        stream.upsert_batch(raw, batch_id, target, quarantine, staging)
+        assert sorted(stream.read_target(spark, target).collect()) == first
+
+
+def test_stop_during_the_overwrite_loses_no_month(spark, small_root, tmp_path, monkeypatch):
+    raw = plans.raw_feed(spark, small_root)
+    early = F.pmod(F.xxhash64("reading_id"), F.lit(2)) == 0
+    target, quarantine, staging = (str(tmp_path / x) for x in ("t", "q", "s"))
+    stream.upsert_batch(raw.where(early), 0, target, quarantine, staging)
+
+    def stop_halfway(rows, target):
+        shutil.rmtree(next((tmp_path / "t").glob("month=*")))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stream, "_replace_months", stop_halfway)
+        with pytest.raises(RuntimeError):
+            stream.upsert_batch(raw.where(~early), 1, target, quarantine, staging)
+    stream.upsert_batch(raw.where(~early), 1, target, quarantine, staging)
+    want = sorted(plans.readings(spark, small_root).collect())
+    assert sorted(stream.read_target(spark, target).collect()) == want
 
 
 def test_unreadable_target_stops_the_batch(spark, small_root, tmp_path):
@@ -52,5 +74,5 @@ def test_unreadable_target_stops_the_batch(spark, small_root, tmp_path):
     spark.sql("SELECT 1 AS other, '2018-01' AS month").write.partitionBy("month").parquet(target)
     batch = plans.raw_feed(spark, small_root)
     with pytest.raises(AnalysisException):
-        stream.upsert_batch(batch, 0, target, str(tmp_path / "quarantine"))
+        stream.upsert_batch(batch, 0, target, str(tmp_path / "quarantine"), str(tmp_path / "staging"))
     assert spark.read.parquet(target).count() == 1
