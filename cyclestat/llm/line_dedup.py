@@ -1,11 +1,11 @@
-"""Removal of lines that repeat earlier ones, up to one edit.
-
-Two lines one edit apart agree in one of two halves. Lines are therefore filed
-under each half, together with the line's length and with the length one
-shorter, as one edit may have added a character. Lines that share a half are
-compared by a banded, bit-parallel edit distance. Where very many lines share
-a half, they are filed under what is left of them without one character
-instead: lines that share such a rest are one edit apart, so no pair is built.
+"""Removal of lines that repeat earlier ones, up to a few edits.
+
+The longer a line, the more edits it may differ by. A line of k permitted edits
+is cut into k + 1 cells, counted from either end. Among the cells of one end,
+one is free of edits and moved by no more places than there are cells before
+it; windows at a few places of each cell therefore meet whatever the move. Lines
+that share a window are compared: letter counts rule out most pairs, and an edit
+distance decides the others. Lines too short for edits are compared as a whole.
 """
 
 from __future__ import annotations
@@ -18,52 +18,102 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestat.llm.components import connected_components
-from cyclestat.llm.words import SpanHash, chunks, mix
+from cyclestat.llm.words import SpanHash, chunks, mix, words
 from cyclestat.session import ensure_checkpoint_dir, scratch_path
 
-#: Shorter lines are ordinary phrases that may well repeat.
+#: Shorter lines repeat only as a whole, and only from a few words on: the shortest are ordinary phrases.
 MIN_CHARS = 50
-MAX_EDITS = 1
-#: Lines that share a half are compared with one another up to this many, and by their rests beyond it.
-MAX_COMPARED = 64
+MIN_WORDS = 5
+#: Lines may differ by one edit for so many characters, up to ``MAX_EDITS``.
+CHARS_PER_EDIT = 30
+MAX_EDITS = 4
+#: More lines that share a window are divided by length and letters before they are compared.
+MAX_COMPARED = 1024
 
+#: Places of the windows in a cell with so many cells before it; their differences cover every move by that many places.
+_PLACES = ((0,), (0, 1), (0, 1, 2))
+#: Letters whose number divides crowded lines, and the width of a division.
+_DIVIDING = ("", "eaéà", "tnrs", "oiu0123456789")
+_DIVISION = 12
 
-def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
+
+def permitted_edits(size: int) -> int:
+    """How many edits a line of ``size`` characters may be away from a longer one."""
+    return min(max(size // CHARS_PER_EDIT, 1), MAX_EDITS)
+
+
+def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether two strings are at most ``edits`` insertions, deletions or substitutions apart.
 
-    Bit-parallel dynamic programming over the ``2 * edits + 1`` diagonals around
-    the main one; bit d of ``rows[e]`` says that diagonal d is reached with e edits.
+    For each number of edits, keeps how far into ``a`` every diagonal gets.
     """
-    if abs(len(a) - len(b)) > edits:
+    goal = len(b) - len(a)
+    if abs(goal) > edits:
         return False
-    width = 2 * edits + 1
-    full, goal = (1 << width) - 1, 1 << (edits + len(b) - len(a))
-    # Diagonal d pairs a[i] with b[i + d - edits].
-    rows = [sum(1 << (edits + k) for k in range(e + 1)) & full for e in range(edits + 1)]
-    for i, letter in enumerate(a):
-        equal = 0
-        for d in range(width):
-            j = i + d - edits
-            if 0 <= j < len(b) and b[j] == letter:
-                equal |= 1 << d
-        inside = sum(1 << d for d in range(width) if 0 <= i + d - edits < len(b))
-        last = None
-        following = []
-        for e, row in enumerate(rows):
-            reached = row & equal
-            if e:
-                reached |= (row_before & inside) | (row_before >> 1)  # substitute, or skip a letter of a
-                reached |= (last << 1) & full  # skip a letter of b
-            following.append(reached)
-            row_before, last = row, reached
-        rows = following
-        if not rows[-1]:
-            return False
-    return bool(rows[-1] & goal)
-
-
-def _line_keys(chunk, min_chars: int) -> dict[str, np.ndarray]:
-    """Long lines of every row: number in the text, bytes, hash, and the four keys of their halves."""
+
+    def slide(i: int, d: int) -> int:
+        """Follow equal letters in steps that double while they match and halve where they do not."""
+        last, step = min(len(a), len(b) - d), 16
+        while i < last:
+            end = min(i + step, last)
+            if a[i:end] == b[i + d:end + d]:
+                i, step = end, 2 * step
+            elif end - i == 1:
+                break
+            else:
+                step = (end - i) // 2
+        return i
+
+    reach = {0: slide(0, 0)}
+    for e in range(1, edits + 1):
+        if reach.get(goal) == len(a):
+            return True
+        following = {}
+        for d in range(-e, e + 1):
+            # Substitute, skip a letter of b, or skip a letter of a.
+            i = max(reach.get(d, -2) + 1, reach.get(d - 1, -1), reach.get(d + 1, -2) + 1)
+            if i >= max(0, -d) and d <= len(b):
+                following[d] = slide(min(i, len(a), len(b) - d), d)
+        reach = following
+    return reach.get(goal) == len(a)
+
+
+def _window_keys(hashed: SpanHash, at: np.ndarray, first: np.ndarray, size: np.ndarray, min_chars: int) -> pa.ListArray:
+    """Keys of the windows of every line, given its first character and its size; shorter lines have none.
+
+    Cells are as wide as the shortest line of a band of sizes needs. A line that
+    a shorter band can reach by edits is filed there too.
+    """
+    bounds = [max(min_chars, 2)]
+    while bounds[-1] <= size.max(initial=0):
+        low = bounds[-1]
+        bounds.append((low // CHARS_PER_EDIT + 1) * CHARS_PER_EDIT if low < MAX_EDITS * CHARS_PER_EDIT else low * 5 // 4)
+    edits, bounds = np.array([permitted_edits(low) for low in bounds]), np.array(bounds)
+    own = np.searchsorted(bounds, size, "right") - 1
+    below = np.flatnonzero(own > 0)
+    below = below[size[below] < bounds[own[below]] + edits[own[below] - 1]]
+    line = np.concatenate([np.flatnonzero(own >= 0), below])
+    band = np.concatenate([own[own >= 0], own[below] - 1])
+    owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for k in range(1, MAX_EDITS + 1):
+        mine = edits[band] == k
+        lines, bands = line[mine], band[mine]
+        cell = bounds[bands] // (k + 1)
+        for side, cells in enumerate(((k + 2) // 2, (k + 1) // 2)):
+            for i in range(cells):
+                width = cell - _PLACES[i][-1]
+                for place in _PLACES[i]:
+                    begin = first[lines] + (size[lines] - i * cell - place - width if side else i * cell + place)
+                    keys.append(mix(hashed(at[begin], at[begin + width]) + mix((bands * 16 + side * 8 + i).astype(np.uint64))))
+                    owners.append(lines)
+    owner = np.concatenate(owners)
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size)))])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
+                                    pa.array(np.concatenate(keys)[np.argsort(owner, kind="stable")].view(np.int64)))
+
+
+def _lines_of(chunk, min_chars: int, min_words: int) -> dict[str, np.ndarray | pa.ListArray]:
+    """Lines of every row that may repeat: number in the text, bytes, hash, and the keys of their windows."""
     breaks = np.flatnonzero(chunk.data == 0x0A)
     starts = np.union1d(breaks + 1, chunk.offsets[:-1])
     row = np.searchsorted(chunk.offsets, starts, "right") - 1
@@ -74,62 +124,63 @@ def _line_keys(chunk, min_chars: int) -> dict[str, np.ndarray]:
     letters = np.flatnonzero((chunk.data & 0xC0) != 0x80)
     first = np.searchsorted(letters, starts)
     size = np.searchsorted(letters, ends) - first
-    keep = size >= min_chars
+    begun = words(chunk).starts
+    keep = (size >= min_chars) | (np.searchsorted(begun, ends) - np.searchsorted(begun, starts) >= min_words)
     starts, ends, row, number, first, size = (x[keep] for x in (starts, ends, row, number, first, size))
     hashed, at = SpanHash(chunk.data), np.append(letters, len(chunk.data))
-    key = lambda hashes, length, half: mix(hashes + mix((2 * length + half).astype(np.uint64))).view(np.int64)
-    keys = []
-    for length in (size, size - 1):  # filed as itself, and as a line that lost a character
-        half = length // 2
-        keys.append(key(hashed(starts, at[first + half]), length, 0))
-        keys.append(key(hashed(at[first + size - (length - half)], ends), length, 1))
     return {"row": row, "number": number, "start": starts - chunk.offsets[row], "size": ends - starts,
-            "line": hashed(starts, ends).view(np.int64), "keys": np.column_stack(keys) if keys else np.zeros((0, 4), np.int64)}
+            "line": hashed(starts, ends).view(np.int64), "keys": _window_keys(hashed, at, first, size, min_chars)}
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Links between lines that share a half and are one edit apart; lines already linked are not compared."""
-    lines = sorted(zip(table["line"].to_pylist(), table["body"].to_pylist()))
-    parent = list(range(len(lines)))
+    """Links that join all lines of a group which are near each other, directly or through others.
 
-    def top(i: int) -> int:
-        while parent[i] != i:
-            i = parent[i]
-        return i
-
-    links = []
-    for i, (a, one) in enumerate(lines):
-        for j in range(i):
-            if top(i) != top(j) and within_edits(lines[j][1], one):
-                parent[top(i)] = top(j)
-                links.append((lines[j][0], a))
+    Every line is compared with those that no earlier one has reached.
+    """
+    ids, bodies = table["line"].to_pylist(), table["body"].to_pylist()
+    sizes = np.array([len(body) for body in bodies])
+    counts = np.stack([np.bincount(np.frombuffer(body.encode("utf-32-le", "surrogatepass"), np.uint32) % 32, minlength=32)
+                       for body in bodies]).astype(np.int32)
+    edits = np.clip(sizes // CHARS_PER_EDIT, 1, MAX_EDITS)
+    left, links = np.arange(len(ids)), []
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            i = reached.pop()
+            # An edit changes the size by one at most, and the letter counts by two in all.
+            most = np.minimum(edits[left], edits[i])
+            near = np.abs(sizes[left] - sizes[i]) <= most
+            near[near] = np.abs(counts[left[near]] - counts[i]).sum(axis=1) <= 2 * most[near]
+            for place in np.flatnonzero(near).tolist():
+                j = int(left[place])
+                near[place] = within_edits(bodies[i], bodies[j], int(most[place]))
+                if near[place]:
+                    links.append((ids[i], ids[j]))
+                    reached.append(j)
+            left = left[~near]
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _rests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every line, keys of its rest without each one of its characters, and of the line itself in each such place."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            data = np.frombuffer(batch.column(1)[i].as_py().encode("utf-8", "replace"), np.uint8)
-            at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-            hashed, zero, end = SpanHash(data), np.zeros(len(at), np.int64), np.full(len(at), len(data))
-            place = mix(np.arange(len(at), dtype=np.uint64))
-            join = lambda left, right: mix(mix(left + place[:len(left)]) + right)
-            without = join(hashed(zero[:-1], at[:-1]), hashed(at[1:], end[1:]))
-            whole = join(hashed(zero, at), hashed(at, end))
-            keys = np.concatenate([without, whole]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), batch.column(0)[i].as_py()))],
-                                             names=["rest", "line"])
+def _divided(lines: DataFrame) -> DataFrame:
+    """Lines with a ``part``, such that two lines within the permitted edits share one: an edit changes no count by more than one."""
+    parts = []
+    for i, letters in enumerate(_DIVIDING):
+        count = F.length("body") - (F.length(F.translate("body", letters, "")) if letters else F.lit(0))
+        near = F.array_distinct(F.array(*(F.floor((count + moved) / _DIVISION) for moved in (0, MAX_EDITS))))
+        lines = lines.withColumn(f"part{i}", F.explode(near))
+        parts.append(f"part{i}")
+    return lines.withColumn("part", F.xxhash64(*parts)).drop(*parts)
 
 
 def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS,
-                 max_compared: int = MAX_COMPARED) -> DataFrame:
-    """Long lines of all texts with their class: equal, or one edit apart directly or through others.
+                 max_compared: int = MAX_COMPARED, min_words: int = MIN_WORDS) -> DataFrame:
+    """Lines of all texts with their class: equal, or a few edits apart directly or through others.
 
     One row per line: id, ``number`` in its text from 0, ``start`` and ``size``
     in bytes, ``line_class``, and ``first``, true for the line of the class
-    with the smallest id and number. Lines end at line feeds; shorter lines
-    than ``min_chars`` have no row. Null texts have no lines, rows without an
+    with the smallest id and number. Lines end at line feeds. Lines shorter than
+    ``min_chars`` share a class only if they are equal, and have no row with
+    fewer than ``min_words`` words. Null texts have no lines, rows without an
     id are left out, and ids must be unique.
     """
     spark = docs.sparkSession
@@ -139,31 +190,30 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1)):
-                found = _line_keys(chunk, min_chars)
-                keys = pa.FixedSizeListArray.from_arrays(pa.array(found["keys"].ravel()), 4).cast(pa.list_(pa.int64()))
+                found = _lines_of(chunk, min_chars, min_words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(found["row"] + chunk.first)), *(
                         pa.array(found[n].astype(np.int32)) for n in ("number", "start", "size")),
-                     pa.array(found["line"]), keys], names=["id", "number", "start", "size", "line", "keys"])
+                     pa.array(found["line"]), found["keys"]], names=["id", "number", "start", "size", "line", "keys"])
 
     path = scratch_path(spark, "lines")
     texts.mapInArrow(scan, f"id {kind}, number int, start int, size int, line bigint, keys array<bigint>").write.parquet(path)
     lines = spark.read.parquet(path)
-    distinct = lines.groupBy("line").agg(F.min(F.struct("id", "start", "size")).alias("at"), F.first("keys").alias("keys"))
-    filed = distinct.select("line", "at", F.explode(F.array_distinct("keys")).alias("key")).checkpoint()
-    shared = filed.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
-    met = filed.join(shared, "key").checkpoint()
-    cuts = met.select("line", "at.*").distinct().groupBy("id").agg(
-        F.collect_list(F.struct("line", "start", "size")).alias("cuts"))  # bounded by the text
+    filed = lines.select("line", F.explode("keys").alias("key"))
+    shared = filed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
+    met = filed.join(shared.select("key"), "key").distinct().checkpoint()
+    # Near lines share most of their windows; windows of the same lines are looked at once.
+    groups = met.groupBy("key").agg(F.count("*").alias("held"), F.bit_xor("line").alias("mark")) \
+        .groupBy("held", "mark").agg(F.min("key").alias("key"))
+    cuts = lines.join(met.select("line").distinct(), "line").groupBy("line").agg(F.min(F.struct("id", "start", "size")).alias("at")) \
+        .select("line", "at.*").groupBy("id").agg(F.collect_list(F.struct("line", "start", "size")).alias("cuts"))  # bounded by the text
     bodies = texts.join(cuts, "id").select(F.encode("text", "UTF-8").alias("body"), F.explode("cuts").alias("cut")).select(
-        "cut.line", F.decode(F.expr("substring(body, cut.start + 1, cut.size)"), "UTF-8").alias("body")).checkpoint()
-    near = met.where(F.col("held") <= max_compared).select("key", "line").join(bodies, "line") \
-        .groupBy("key").applyInArrow(_compare, "a bigint, b bigint")
-    crowded = met.where(F.col("held") > max_compared).select("line").distinct().join(bodies, "line")
-    rests = crowded.select("line", "body").mapInArrow(_rests, "rest bigint, line bigint")
-    heads = rests.groupBy("rest").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b")
-    linked = rests.join(heads.select("rest", "a"), "rest").where("a != line").select("a", F.col("line").alias("b"))
-    classes = connected_components(near.union(linked)).select(F.col("id").alias("line"), "component")
+        "cut.line", F.decode(F.expr("substring(body, cut.start + 1, cut.size)"), "UTF-8").alias("body"))
+    compared = met.join(groups, "key").join(bodies, "line").select("key", "held", "line", "body").checkpoint()
+    few = compared.where(F.col("held") <= max_compared).withColumn("part", F.lit(0).cast("long"))
+    many = _divided(compared.where(F.col("held") > max_compared))
+    links = few.unionByName(many).drop("held").groupBy("key", "part").applyInArrow(_compare, "a bigint, b bigint")
+    classes = connected_components(links).select(F.col("id").alias("line"), "component")
     classed = lines.drop("keys").join(classes, "line", "left").withColumn("line_class", F.coalesce("component", "line"))
     heads = classed.groupBy("line_class").agg(F.min(F.struct("id", "number")).alias("head"))
     return classed.join(heads, "line_class").select(
@@ -173,7 +223,7 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           min_chars: int = MIN_CHARS) -> DataFrame:
-    """The documents without long lines that stand earlier, in the same text or in one with a smaller id.
+    """The documents without lines that stand earlier, in the same text or in one with a smaller id.
 
     Adds ``n_removed`` (lines) and ``emptied``: true if lines were removed and
     no word is left. All other columns stay; texts without such lines stay as
@@ -190,7 +240,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: long lines, how many repeat earlier ones, and the classes of its lines."""
+    """Per document: lines of some length, how many repeat earlier ones, and the classes of its lines."""
     ensure_checkpoint_dir(spark)
     docs = spark.read.parquet(f"{root}/documents.parquet")
     found = line_classes(docs).groupBy("doc_id").agg(
