@@ -31,7 +31,7 @@ MIN_TOXIC_TEXTS = 5
 MIN_ODDS = 20.0
 #: Word beginnings from this length on can be terms.
 MIN_STEM = 4
-#: Whole words from this length on also match with one edit.
+#: Terms from this length on also match with one edit, word beginnings only before their last letter.
 MIN_FUZZY = 5
 
 #: Words on either side of a hit that make up its context.
@@ -47,13 +47,18 @@ REPORTING = ("said", "says", "called", "calls", "wrote", "quote", "quoted", "wor
 QUOTES = "\"“”„«»"
 
 NOTHING, FUZZY, EXACT = 0, 1, 2
+BEGUN = 2
 
 
 class Lexicon(NamedTuple):
-    """Terms with their log odds; ``stems`` match any word that begins with them."""
+    """Terms with their log odds; ``stems`` match any word that begins with them.
+
+    ``ordinary`` words are one edit away from a term but no misspellings of it.
+    """
 
     terms: dict[str, float]
     stems: dict[str, float]
+    ordinary: frozenset[str] = frozenset()
 
 
 class Automaton(NamedTuple):
@@ -69,12 +74,13 @@ def build_automaton(lexicon: Lexicon) -> Automaton:
     """Intersect the trie of the lexicon with Levenshtein automata of one edit.
 
     A state is the set of (trie node, edits) pairs reachable by the letters
-    read so far. Its number is bounded by the lexicon, not by the texts.
+    read so far. Its number is bounded by the lexicon, not by the texts. A pair
+    with ``BEGUN`` says that the word began like a stem with one edit.
     """
     children: list[dict[str, int]] = [{}]
     term_of: dict[int, float] = {}
     stem_of: dict[int, float] = {}
-    fuzzy: set[int] = {0}
+    fuzzy, fuzzy_ends = {0}, set()
     for kind, entries in ((term_of, lexicon.terms), (stem_of, lexicon.stems)):
         for entry, weight in sorted(entries.items()):
             node, path = 0, [0]
@@ -85,9 +91,9 @@ def build_automaton(lexicon: Lexicon) -> Automaton:
                 node = children[node][letter]
                 path.append(node)
             kind[node] = weight
-            if kind is term_of and len(entry) >= MIN_FUZZY:
+            if len(entry) >= MIN_FUZZY:
                 fuzzy.update(path)
-    fuzzy_ends = {node for node in term_of if node in fuzzy}
+                fuzzy_ends.add((node, 1 if kind is term_of else BEGUN))
     alphabet = sorted({letter for node in children for letter in node})
     other = "\0"
 
@@ -97,15 +103,21 @@ def build_automaton(lexicon: Lexicon) -> Automaton:
         for node, edits in pairs:
             if edits == 0:
                 reached.update((child, 1) for child in children[node].values() if child in fuzzy)
-        return frozenset((n, e) for n, e in reached if e == 0 or (n, 0) not in reached)
+        begun = max((n for n, e in reached if e == BEGUN), key=lambda n: (stem_of[n], n), default=None)
+        return frozenset((n, e) for n, e in reached if e == 0 or (e == 1 and (n, 0) not in reached) or (e == BEGUN and n == begun))
 
     def advance(state: frozenset, letter: str) -> frozenset:
         if -1 in state or any(e == 0 and n in stem_of for n, e in state if n >= 0):
             raise AssertionError("stems absorb the rest of the word")
         following = set()
         for node, edits in state:
+            if edits == BEGUN:
+                following.add((node, BEGUN))
+                continue
             if letter in children[node] and (edits == 0 or children[node][letter] in fuzzy):
                 following.add((children[node][letter], edits))
+                if edits == 1 and (children[node][letter], BEGUN) in fuzzy_ends:
+                    following.add((children[node][letter], BEGUN))
             if edits == 0 and node in fuzzy:
                 following.add((node, 1))
                 following.update((child, 1) for child in children[node].values() if child in fuzzy)
@@ -117,7 +129,7 @@ def build_automaton(lexicon: Lexicon) -> Automaton:
     for state in order:
         exact = [term_of[n] for n, e in state if e == 0 and n in term_of]
         stems = [stem_of[n] for n, e in state if e == 0 and n in stem_of]
-        near = [term_of[n] for n, e in state if e == 1 and n in fuzzy_ends]
+        near = [(stem_of if e == BEGUN else term_of)[n] for n, e in state if (n, e) in fuzzy_ends]
         found.append(EXACT if exact or stems else FUZZY if near else NOTHING)
         weight.append(max(exact + stems) if exact or stems else max(near, default=0.0))
         row = []
@@ -151,6 +163,15 @@ def match_words(automaton: Automaton, texts: list[str]) -> tuple[np.ndarray, np.
     return automaton.found[state], automaton.weight[state]
 
 
+def match_lexicon(automaton: Automaton, lexicon: Lexicon, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``match_words`` without ordinary words that are merely close to a term."""
+    found, weight = match_words(automaton, texts)
+    for i in np.flatnonzero(found == FUZZY).tolist():
+        if texts[i] in lexicon.ordinary:
+            found[i], weight[i] = NOTHING, 0.0
+    return found, weight
+
+
 def _texts_of(chunk, starts: np.ndarray, ends: np.ndarray) -> list[str]:
     raw = chunk.data.tobytes()
     return [raw[s:e].decode("utf-8", "replace").lower() for s, e in zip(starts.tolist(), ends.tolist())]
@@ -173,7 +194,7 @@ def term_hits(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_co
                 found = words(chunk, PLAIN_WORD)
                 keys = SpanHash(chunk.data)(found.starts, found.ends)
                 first, inverse = np.unique(keys, return_index=True, return_inverse=True)[1:]
-                kinds, weights = match_words(automaton, _texts_of(chunk, found.starts[first], found.ends[first]))
+                kinds, weights = match_lexicon(automaton, lexicon, _texts_of(chunk, found.starts[first], found.ends[first]))
                 kind, weight = kinds[inverse], weights[inverse]
                 row_of = found.row_of()
                 hits = np.flatnonzero(kind)
@@ -209,7 +230,9 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     ``labelled`` is a bounded sample. Equal texts count once. Word beginnings
     are terms where the words that share them vary; the shortest beginning
-    that sets toxic texts apart stands for all longer ones.
+    that sets toxic texts apart stands for all longer ones. Whole terms stay
+    beside their beginnings, as they are also found misspelled. Words close to
+    a term that clean texts use as readily as toxic ones are ordinary.
     """
     texts = labelled.select(F.lower(text_col).alias("text"), F.col(label_col).cast("int").alias("label")) \
         .where("text is not null and label is not null").distinct()
@@ -234,9 +257,15 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
     for row in sorted(good(prefixes.where("spellings >= 5")).collect(), key=lambda r: (len(r["entry"]), r["entry"])):
         if not any(row["entry"].startswith(stem) for stem in stems):
             stems[row["entry"]] = row["odds"]
-    terms = {row["entry"]: row["odds"] for row in good(spelled.withColumnRenamed("word", "entry")).collect()
-             if not any(row["entry"].startswith(stem) for stem in stems)}
-    return Lexicon(terms, stems)
+    terms = {row["entry"]: row["odds"] for row in good(spelled.withColumnRenamed("word", "entry")).collect()}
+    automaton = build_automaton(Lexicon(terms, stems))
+
+    def close_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(match_words(automaton, batch.column(0).to_pylist())[0] == FUZZY))
+
+    usual = spelled.where(F.col("clean") * toxic >= F.col("toxic") * clean).select("word")
+    return Lexicon(terms, stems, frozenset(row["word"] for row in usual.mapInArrow(close_words, "word string").collect()))
 
 
 def _severity_features() -> list[Column]:
