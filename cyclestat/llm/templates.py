@@ -2,7 +2,8 @@
 
 Menus, footers and the like are known by their elements and names. Other
 boilerplate shows by repetition: every element's subtree is hashed, subtrees
-are counted per host, and those on many of its pages are removed.
+are counted per host, and those on many different pages are removed. Copies of
+a page count once, so that an article is not taken for boilerplate.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from cyclestat.session import ensure_checkpoint_dir
 
-#: A subtree on this share of a host's pages, and on this many at least, belongs to the site's template.
-MIN_SHARE = 0.5
+#: A subtree on this many different pages of a host belongs to the site's template.
 MIN_PAGES = 20
+#: On small hosts this share of the different pages is enough, but never fewer pages than the floor.
+MIN_SHARE = 0.5
+FLOOR = 3
 
 #: Elements that never hold the article.
 SKIPPED = frozenset("head script style noscript template iframe object svg canvas nav header footer aside form button "
@@ -128,11 +131,13 @@ _BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.in
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-              min_share: float = MIN_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+              min_share: float = MIN_SHARE, min_pages: int = MIN_PAGES, floor: int = FLOOR) -> DataFrame:
     """The article of every page as plain text: id, url and ``text`` (empty if there is none).
 
-    Subtrees on at least ``min_share`` of a host's pages, and on ``min_pages``
-    or more, are removed. Pages without a host are only cleaned by element.
+    Subtrees on ``min_pages`` different pages of a host are removed; where
+    ``min_share`` of its different pages is less, that many are enough, but at
+    least ``floor``. Pages with the same text count as one. Pages without a host
+    are only cleaned by element.
     Ids must be unique; rows without an id keep their recurring parts.
     """
 
@@ -148,10 +153,13 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                                     "blocks array<struct<text:string,subtrees:array<bigint>>>")
     parsed = parsed.withColumn("host", F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1))).checkpoint()
     subtrees = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["subtrees"])))
-    held = parsed.where("host != '' and id is not null").select("id", "host", F.explode(subtrees).alias("subtree"))
-    sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = held.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages) \
-        .join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "subtree")
+    body = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
+    hosted = parsed.where("host != '' and id is not null").select("id", "host", body.alias("body"), subtrees.alias("subtrees"))
+    held = hosted.select("id", "host", "body", F.explode("subtrees").alias("subtree"))
+    enough = hosted.select("host", "body").distinct().groupBy("host").agg(
+        F.least(F.lit(min_pages), F.greatest(F.lit(floor), F.ceil(min_share * F.count("*")))).alias("enough"))
+    recurring = held.select("host", "subtree", "body").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")) \
+        .where(F.col("n") >= min(floor, min_pages)).join(enough, "host").where("n >= enough").select("host", "subtree")
     removed = held.join(recurring, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("removed"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("removed")), F.lit(False)))
     return parsed.join(removed, "id", "left").select(
