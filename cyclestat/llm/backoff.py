@@ -21,6 +21,8 @@ from cyclestat.llm.words import chunks, combine, mix, SpanHash, windows, words
 from cyclestat.session import ensure_checkpoint_dir
 
 ORDER = 2
+#: Documents are scored by longer n-grams too: common word pairs alone do not make a sentence.
+DOCUMENT_ORDER = 3
 #: The share of a shorter n-gram's score that an unseen longer one gets.
 BACKOFF = 0.4
 #: Text bytes per block. The number of packed rows is at most the square of the number of blocks, so very large
@@ -142,4 +144,4 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well the rest of the corpus predicts each document."""
     ensure_checkpoint_dir(spark)
-    return backoff_scores(spark.read.parquet(f"{root}/documents.parquet"))
+    return backoff_scores(spark.read.parquet(f"{root}/documents.parquet"), order=DOCUMENT_ORDER)
