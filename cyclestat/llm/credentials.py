@@ -27,7 +27,7 @@ STRONG = {
 WEAK = {
     "identifier": (r"""\b(?i:user(?:_?name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]+)""", 1, 3),
     "endpoint": (r"""\b[a-z]{2,12}://[A-Za-z0-9.-]+\.[A-Za-z0-9:/._-]+""", 0, 8),
-    "random": (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,63}[0-9])(?=[a-z0-9+/]{0,63}[A-Z])[A-Za-z0-9+/]{32,64}={0,2}(?![A-Za-z0-9+/=])", 0, 32),
+    "random": (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])[A-Za-z0-9+/]{32,}+={0,2}+(?![A-Za-z0-9+/=])", 0, 32),
 }
 #: What each kind contributes to a credential, and what a weak kind needs nearby.
 ROLES = {"assign": "secret", "hex": "secret", "random": "secret", "access": "name", "identifier": "name",
