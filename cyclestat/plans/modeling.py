@@ -10,6 +10,8 @@ requests directly.
 from __future__ import annotations
 
 import math
+import random
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -390,13 +392,25 @@ def importance_matrix(spark: SparkSession, root: str) -> DataFrame:
     return full.select("method", "feature", F.coalesce(F.try_divide(F.col("score"), top), F.lit(0.0)).alias("score"))
 
 
+def selected_subsets(spark: SparkSession, root: str, table: DataFrame, k: int = 10) -> dict[str, list[str]]:
+    """The scoring inputs that each of six methods selects, and all of them."""
+    from cyclestat.plans import prepare
+    train = _train(table).withColumn("demand", F.col("label"))
+    chosen = {"correlation": prepare.select_by_correlation(spark, root, train=train, features=SCORING),
+              "f_test": prepare.select_by_f_test(spark, root, k, train=train, features=SCORING),
+              "mutual_info": prepare.select_by_mutual_info(spark, root, k, train=train, features=SCORING)}
+    subsets = {"all": list(SCORING)}
+    for method, scores in chosen.items():
+        subsets[method] = [r["feature"] for r in scores.where("selected").collect()]
+    for r in select_by_model(spark, root, k).where("selected").collect():
+        subsets.setdefault(r["method"], []).append(r["feature"])
+    return {method: features for method, features in subsets.items() if features}
+
+
 def feature_selection_study(spark: SparkSession, root: str) -> DataFrame:
     """Refit a linear model on each selected subset; RMSE gain and feature reduction against all features."""
     table = model_table(spark, root).persist()
-    sel = select_by_model(spark, root).where("selected").collect()
-    subsets = {"all": list(SCORING)}
-    for r in sel:
-        subsets.setdefault(r["method"], []).append(r["feature"])
+    subsets = selected_subsets(spark, root, table)
     out = []
     base_rmse = None
     for name, feats in subsets.items():
@@ -411,20 +425,26 @@ def feature_selection_study(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ ensembles
 
+def bagged_members(train: DataFrame, spec: mdl.ModelSpec, n_models: int, feature_share: float = 0.7) -> list:
+    """Fitted members of a bagged model, each on its own seeded row weights and sample of the inputs."""
+    members = []
+    for b in range(n_models):
+        drawn = random.Random(1000 + b).sample(SCORING, math.ceil(feature_share * len(SCORING)))
+        w = train.withColumn("w", poisson_weight(1000 + b))
+        est = spec.estimator.copy().setWeightCol("w")
+        members.append(mdl.pipeline(mdl.ModelSpec(spec.name, spec.family, est), drawn).fit(w.where(F.col("w") > 0)))
+    return members
+
+
 def bagging_and_boosting(spark: SparkSession, root: str, n_models: int = 10, rounds: int = 10,
                          rate: float = 0.8) -> DataFrame:
-    """Bagged linear models and trees (Poisson row weights, seeded), and AdaBoost.R2
+    """Bagged linear models and trees (seeded row weights and feature samples), and AdaBoost.R2
     with linear learners and a weighted-median prediction; metrics per split."""
     table = model_table(spark, root).persist()
     train = _train(table)
     preds = []
     for spec in (mdl.linear("Bagging (Linear)"), mdl.decision_tree(8, "Bagging (Tree)")):
-        members = []
-        for b in range(n_models):
-            w = train.withColumn("w", poisson_weight(1000 + b))
-            est = spec.estimator.copy().setWeightCol("w")
-            members.append(mdl.pipeline(mdl.ModelSpec(spec.name, spec.family, est), SCORING).fit(w.where(F.col("w") > 0)))
-        scored = with_member_predictions(table, members, "m")
+        scored = with_member_predictions(table, bagged_members(train, spec, n_models), "m")
         preds.append(scored.select("split", "label", (sum(F.col(f"m{b}") for b in range(n_models)) / n_models)
                                    .alias("prediction"), F.lit(spec.name).alias("model")))
     preds.append(adaboost_r2(table, rounds, rate))
@@ -495,21 +515,22 @@ def adaboost_r2(table: DataFrame, rounds: int = 10, rate: float = 0.8) -> DataFr
     return j.select("split", "label", median.alias("prediction"), F.lit("AdaBoost.R2 (Linear)").alias("model"))
 
 
-def stratified_models(spark: SparkSession, root: str, min_rows: int = 500) -> DataFrame:
-    """Per season stratum with enough rows: split in time, fit candidates, pick the best on validation."""
-    rows = split_rows(spark, root)
-    seasons = [r["season"] for r in rows.select("season").where(F.col("season").isNotNull()).distinct().collect()]
+def stratified_models(spark: SparkSession, root: str, min_rows: int = 500, min_weather_rows: int = 300) -> DataFrame:
+    """Per season and weather stratum with enough rows: split in time, scale, fit candidates, pick the best on validation."""
+    from cyclestat.plans.prepare import weather_strata
+    strata = weather_strata(spark, root).where(F.col("stratum").startswith("season_") | F.col("stratum").endswith("_weather"))
+    rows = split_rows(spark, root).drop("split").join(strata, ["station_id", "ts"]).checkpoint()
+    sizes = {r["stratum"]: r["count"] for r in rows.groupBy("stratum").count().collect()}
     out = []
-    for season in sorted(seasons):
-        part = rows.where(F.col("season") == season).drop("split")
-        n = part.count()
-        if n < min_rows:
+    for name, n in sorted(sizes.items()):
+        if n < (min_rows if name.startswith("season_") else min_weather_rows):
             continue
-        stratum = split_ops.temporal_split(part).withColumns(scoring_columns())
+        stratum = split_ops.temporal_split(rows.where(F.col("stratum") == name).drop("stratum")).withColumns(scoring_columns())
         stratum = mdl.fill_features(stratum.withColumn("label", F.col("demand").cast("double")), SCORING)
-        runs, _ = evaluate_models(stratum, [mdl.linear(), mdl.decision_tree(8)], study=f"season_{season}")
+        specs = [replace(spec, scale=True) for spec in (mdl.linear(), mdl.decision_tree(8))]
+        runs, _ = evaluate_models(stratum, specs, study=name)
         for r in runs.collect():
-            out.append((f"season_{season}", n, r["model"], r["val_rmse"], r["test_rmse"], r["test_r2"]))
+            out.append((name, n, r["model"], r["val_rmse"], r["test_rmse"], r["test_r2"]))
     df = spark.createDataFrame(out, "stratum string, n_rows bigint, model string, val_rmse double, "
                                     "test_rmse double, test_r2 double")
     best = F.row_number().over(Window.partitionBy("stratum").orderBy(F.col("val_rmse").asc_nulls_last(), "model"))

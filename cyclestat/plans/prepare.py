@@ -105,26 +105,28 @@ def _train_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_by_correlation(spark: SparkSession, root: str, threshold: float = 0.1,
-                          k: int | None = None) -> DataFrame:
-    """Features whose |r| with demand on the train rows exceeds the threshold (or top k)."""
-    t = dep_ops.target_correlations(_train_features(spark, root), "demand", FEATURES)
+                          k: int | None = None, train: DataFrame | None = None,
+                          features: list[str] = FEATURES) -> DataFrame:
+    """Features whose |r| with demand on the train rows (or the given ones) exceeds the threshold (or top k)."""
+    t = dep_ops.target_correlations(train or _train_features(spark, root), "demand", features)
     t = t.withColumn("abs_r", F.coalesce("abs_r", F.lit(0.0)))
     ranked = t.withColumn("rank", F.row_number().over(Window.orderBy(F.col("abs_r").desc(), "feature")).cast("int"))
     sel = (F.col("rank") <= k) if k is not None else (F.col("abs_r") > threshold)
     return ranked.select("feature", "abs_r", "rank", sel.alias("selected"))
 
 
-def select_by_f_test(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """Univariate regression F statistic per feature against demand on the train rows."""
-    tr = _train_features(spark, root)
+def select_by_f_test(spark: SparkSession, root: str, k: int = 20, train: DataFrame | None = None,
+                     features: list[str] = FEATURES) -> DataFrame:
+    """Univariate regression F statistic per feature against demand on the train rows (or the given ones)."""
+    tr = train or _train_features(spark, root)
     y = F.col("demand").cast("double")
     aggs = []
-    for f in FEATURES:
+    for f in features:
         x = F.col(f).cast("double")
         aggs += [F.regr_count(y, x).alias(f"n_{f}"), safe_corr(x, y).alias(f"r_{f}")]
     wide = tr.agg(*aggs)
     cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"n_{f}").alias("n"), F.col(f"r_{f}").alias("r"))
-                      for f in FEATURES])
+                      for f in features])
     long = wide.select(F.explode(cells).alias("c")).select("c.*")
     r2 = F.col("r") * F.col("r")
     f_stat = (F.when(F.abs(F.col("r")) == 1, F.lit(None).cast("double"))
@@ -143,10 +145,11 @@ def select_by_variance(spark: SparkSession, root: str, threshold: float = 0.01)
     return long.select("feature", "var", F.coalesce(F.col("var") > threshold, F.lit(False)).alias("selected"))
 
 
-def select_by_mutual_info(spark: SparkSession, root: str, k: int = 20, bins: int = 10) -> DataFrame:
-    """Features ranked by binned mutual information with demand on the train rows."""
-    mi = dep_ops.mutual_information(_train_features(spark, root), "demand", FEATURES, bins)
-    names = spark.createDataFrame([(f,) for f in FEATURES], "feature string")
+def select_by_mutual_info(spark: SparkSession, root: str, k: int = 20, bins: int = 10, train: DataFrame | None = None,
+                          features: list[str] = FEATURES) -> DataFrame:
+    """Features ranked by binned mutual information with demand on the train rows (or the given ones)."""
+    mi = dep_ops.mutual_information(train or _train_features(spark, root), "demand", features, bins)
+    names = spark.createDataFrame([(f,) for f in features], "feature string")
     mi = names.join(mi, "feature", "left").select("feature", F.coalesce("mi", F.lit(0.0)).alias("mi"))
     ranked = mi.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mi").desc(), "feature")).cast("int"))
     return ranked.select("feature", "mi", "rank", (F.col("rank") <= k).alias("selected"))

@@ -88,3 +88,23 @@ def test_gradient_learners_recover_a_planted_signal(spark):
         pred = gd.predict(va, ["a", "b", "c"], kind, params).toPandas()
         mse = float(np.mean((pred["prediction"] - pred["y"]) ** 2))
         assert mse < 0.2 * base, (kind, mse, base)
+
+
+def test_every_selection_method_has_a_subset(spark, small_root):
+    subsets = modeling.selected_subsets(spark, small_root, modeling.model_table(spark, small_root))
+    assert set(subsets) == {"all", "correlation", "f_test", "mutual_info", "rfe", "lasso", "tree_importance"}
+    assert len(subsets["f_test"]) == len(subsets["mutual_info"]) == 10
+
+
+def test_strata_cover_seasons_and_weather(spark, small_root):
+    found = modeling.stratified_models(spark, small_root, min_rows=50, min_weather_rows=50).collect()
+    names = {r["stratum"] for r in found}
+    assert "good_weather" in names and any(n.startswith("season_") for n in names)
+    assert all(r["val_rmse"] is not None for r in found)
+
+
+def test_bagged_members_draw_their_own_features(spark, small_root):
+    train = modeling.model_table(spark, small_root).where("split = 'train'")
+    members = modeling.bagged_members(train, modeling.mdl.linear(), 3)
+    drawn = [tuple(m.stages[0].getInputCols()) for m in members]
+    assert len(set(map(frozenset, drawn))) == 3 and {len(d) for d in drawn} == {11}
