@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,71 +34,89 @@ _TERM = re.compile(rb"[a-z\x80-\xff]+")
 _STRIPE = "lang string, term string, documents bigint, sources array<int>, counts array<bigint>"
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    lang, term, documents, sources, counts = zip(*rows) if rows else [()] * 5
+_NAMES = ["lang", "term", "documents", "sources", "counts"]
+
+
+def _stripe_batch(lang: pa.Array, term: pa.Array, documents: np.ndarray, row: np.ndarray, source: np.ndarray,
+                  count: np.ndarray) -> pa.RecordBatch:
+    """Stripes from a table of single counts, which ``row`` assigns to the terms in order."""
+    offsets = pa.array(np.searchsorted(row, np.arange(len(term) + 1)), pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pa.array(lang, pa.string()), pa.array(term, pa.string()), pa.array(documents, pa.int64()),
-         pa.array(sources, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int64()))],
-        names=["lang", "term", "documents", "sources", "counts"])
+        [lang, term, pa.array(documents, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(source, pa.int32())),
+         pa.ListArray.from_arrays(offsets, pa.array(count, pa.int64()))], names=_NAMES)
+
+
+def _stripes_of(lang: str, documents: Counter, counts: dict[int, Counter]) -> pa.RecordBatch:
+    place = {term: i for i, term in enumerate(documents)}
+    row = np.concatenate([np.fromiter(map(place.__getitem__, c), np.int64, len(c)) for c in counts.values()])
+    source = np.repeat(np.fromiter(counts, np.int64), [len(c) for c in counts.values()])
+    count = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in counts.values()])
+    order = np.argsort(row, kind="stable")
+    return _stripe_batch(pa.repeat(lang, len(place)), pa.array(list(place), pa.binary()).cast(pa.string()),
+                         np.fromiter(documents.values(), np.int64, len(place)), row[order], source[order], count[order])
 
 
 def fold_stripes(texts: DataFrame, places: dict[str, dict[str, int]], max_held: int = MAX_HELD) -> DataFrame:
     """Stripes of every partition of ``text``, ``lang`` and ``source``; ``places`` numbers the sources of a language."""
 
-    def spill(stripes: dict) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for lang, terms in stripes.items():
-            for term, (documents, counts) in terms.items():
-                rows.append((lang, term.decode(), documents, list(counts), list(counts.values())))
-                if len(rows) == 10_000:
-                    yield _batch(rows)
-                    rows = []
-        if rows:
-            yield _batch(rows)
-
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stripes, held = defaultdict(dict), 0
+        documents, counts, held = defaultdict(Counter), defaultdict(lambda: defaultdict(Counter)), 0
+
+        def spill() -> Iterator[pa.RecordBatch]:
+            for lang in documents:
+                if documents[lang]:
+                    yield _stripes_of(lang, documents[lang], counts[lang])
+            documents.clear()
+            counts.clear()
+
         for batch in batches:
             for text, lang, source in zip(*batch.columns):
                 lang = lang.as_py()
-                terms, place = stripes[lang], places[lang][source.as_py()]
+                mine = counts[lang][places[lang][source.as_py()]]
+                before = len(mine)
                 # Bytes are lower-cased as ASCII only, and no byte of a longer character is an ASCII one.
-                for term, n in Counter(_TERM.findall(text.as_buffer().to_pybytes().lower())).items():
-                    stripe = terms.get(term)
-                    if stripe is None:
-                        terms[term] = [1, {place: n}]
-                        held += 1
-                        continue
-                    stripe[0] += 1
-                    before = stripe[1].get(place)
-                    stripe[1][place] = n + (before or 0)
-                    held += before is None
+                terms = _TERM.findall(text.as_buffer().to_pybytes().lower())
+                mine.update(terms)
+                documents[lang].update(set(terms))
+                held += len(mine) - before
                 if held > max_held:
-                    yield from spill(stripes)
-                    stripes, held = defaultdict(dict), 0
-        yield from spill(stripes)
+                    yield from spill()
+                    held = 0
+        yield from spill()
 
     return texts.select("text", "lang", "source").mapInArrow(fold, _STRIPE)
 
 
+def _merged(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Add up neighbouring stripes of the same term."""
+    lang, term = batch.column(0), batch.column(1)
+    new = np.ones(batch.num_rows, bool)
+    differs = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(term[1:], term[:-1]))
+    new[1:] = differs.to_numpy(zero_copy_only=False)
+    heads, key = np.flatnonzero(new), np.cumsum(new) - 1
+    source = batch.column(3).flatten().to_numpy().astype(np.int64)
+    row = np.repeat(key, np.diff(batch.column(3).offsets.to_numpy()))
+    order = np.lexsort((source, row))
+    row, source, count = row[order], source[order], batch.column(4).flatten().to_numpy()[order]
+    first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (source[1:] != source[:-1])))
+    at = pa.array(heads)
+    return _stripe_batch(lang.take(at), term.take(at), np.add.reduceat(batch.column(2).to_numpy(), heads),
+                         row[first], source[first], np.add.reduceat(count, first))
+
+
 def merge_stripes(stripes: DataFrame) -> DataFrame:
-    """One stripe for each term of a language. Equal terms arrive next to each other, so one is held at a time."""
+    """One stripe for each term of a language. Equal terms arrive next to each other, so one is held back at a time."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, documents, counts, rows = None, 0, {}, []
+        open_ = None
         for batch in batches:
-            for lang, term, more, sources, numbers in zip(*(column.to_pylist() for column in batch.columns)):
-                if (lang, term) != key:
-                    if key:
-                        rows.append((*key, documents, list(counts), list(counts.values())))
-                    key, documents, counts = (lang, term), 0, {}
-                documents += more
-                for source, n in zip(sources, numbers):
-                    counts[source] = counts.get(source, 0) + n
-            yield _batch(rows)
-            rows = []
-        if key:
-            yield _batch([(*key, documents, list(counts), list(counts.values()))])
+            if batch.num_rows:
+                table = pa.Table.from_batches([open_, batch] if open_ else [batch]).combine_chunks()
+                done = _merged(table.to_batches()[0])
+                yield done.slice(0, done.num_rows - 1)
+                open_ = done.slice(done.num_rows - 1)
+        if open_:
+            yield open_
 
     return stripes.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge, _STRIPE)
 
