@@ -15,7 +15,7 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from cyclestat.operators.metrics import regression_metrics
 
-# The deepest trees that MLlib grows, for forests without a depth limit. A deeper request fails.
-MAX_TREE_DEPTH = 30
 # Histogram memory per pass for tree learners: more nodes per pass means fewer passes over the data.
 TREE_MEMORY_MB = 1024
 
@@ -72,19 +70,6 @@ def random_forest(trees: int = 100, depth: int = 15, min_leaf: int = 1, name: st
                                                             maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, seed=42))
 
 
-def feature_subset_forest(trees: int = 100, depth: int = 15, name: str = "Feature Subset Forest") -> ModelSpec:
-    """Forest on all rows with random feature subsets at every split.
-
-    MLlib grows trees from binned candidate thresholds; drawing the
-    feature subset per node and using every row (no bootstrap) gives
-    the randomised-forest behaviour without a custom tree builder.
-    """
-    return ModelSpec(name, "bagging", RandomForestRegressor(numTrees=trees, maxDepth=depth,
-                                                            bootstrap=False, featureSubsetStrategy="sqrt",
-                                                            maxBins=16, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
-                                                            seed=7))
-
-
 def gradient_boosting(rounds: int = 100, rate: float = 0.1, depth: int = 6, subsample: float = 0.8,
                       name: str = "Gradient Boosting") -> ModelSpec:
     return ModelSpec(name, "boosting", GBTRegressor(maxIter=rounds, stepSize=rate, maxDepth=depth,
@@ -121,6 +106,21 @@ def fit_and_score(spec: ModelSpec, train: DataFrame, evaluate: DataFrame, featur
     return model, metrics, seconds
 
 
+def fit_scaled_target(spec: ModelSpec, train: DataFrame, features: list[str], label: str = "label") -> PipelineModel:
+    """Fit on the label scaled to 0..1 over the range of ``train``; predictions are in units of the label.
+
+    The inverse scaling is the last stage of the fitted pipeline, so it is
+    stored and reloaded with the model. A range of 0 counts as 1, and
+    predictions outside the range are not clipped.
+    """
+    low, high = train.agg(F.min(label).cast("double"), F.max(label).cast("double")).first()
+    width = (high - low) or 1.0
+    fitted = pipeline(spec, features, "_scaled").fit(train.withColumn("_scaled", (F.col(label) - low) / width))
+    fitted.stages[-1].setPredictionCol("_scaled_prediction")
+    back = SQLTransformer(statement=f"SELECT *, _scaled_prediction * {width!r}D + {low!r}D AS prediction FROM __THIS__")
+    return PipelineModel([*fitted.stages, back])
+
+
 def save_model(spark: SparkSession, model: PipelineModel, path: str, features: list[str], metrics: dict) -> str:
     """Write the fitted pipeline (with its scaler) plus feature order and metrics."""
     model.write().overwrite().save(f"{path}/pipeline")
@@ -140,3 +140,11 @@ def linear_coefficients(model: PipelineModel, features: list[str]) -> list[tuple
     """(term, coefficient) pairs of a fitted linear pipeline, intercept first."""
     lr = model.stages[-1]
     return [("intercept", float(lr.intercept))] + [(f, float(c)) for f, c in zip(features, lr.coefficients)]
+
+
+def feature_weights(model: PipelineModel, features: list[str]) -> list[tuple[str, float]]:
+    """Coefficients of a linear pipeline, or feature importances of a tree pipeline."""
+    last = model.stages[-1]
+    if hasattr(last, "intercept"):
+        return linear_coefficients(model, features)
+    return [(f, float(w)) for f, w in zip(features, last.featureImportances.toArray())]

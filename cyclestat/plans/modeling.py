@@ -9,6 +9,7 @@ requests directly.
 
 from __future__ import annotations
 
+import json
 import math
 import random
 from dataclasses import replace
@@ -16,8 +17,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cyclestat.operators import gram
 from cyclestat.operators import models as mdl
+from cyclestat.operators import run_log
 from cyclestat.operators import split as split_ops
+from cyclestat.operators import transform as tf
 from cyclestat.operators.metrics import regression_metrics
 from cyclestat.plans.prepare import split_rows
 from cyclestat.session import ensure_checkpoint_dir, scratch_path
@@ -71,17 +75,50 @@ def quarantined_requests(spark: SparkSession, root: str) -> DataFrame:
     return req.quarantined_requests(read_table(spark, root, "score_requests"))
 
 
+def linear_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Model rows of all splits that have a demand and all nine linear features, with ``label``."""
+    rows = split_rows(spark, root, ["station_id", "ts", "demand", *MEASURES]).withColumn("hour", F.hour("ts").cast("double"))
+    return rows.dropna(subset=["demand", *LINEAR_FEATURES]).withColumn("label", F.col("demand").cast("double"))
+
+
 def linear_regression_fit(spark: SparkSession, root: str) -> DataFrame:
     """OLS of demand on hour and the eight weather measures over complete train rows."""
-    rows = split_rows(spark, root).where(F.col("split") == "train").withColumn("hour", F.hour("ts").cast("double"))
-    complete = rows.where(F.col("demand").isNotNull())
-    for f in LINEAR_FEATURES:
-        complete = complete.where(F.col(f).isNotNull())
-    complete = complete.withColumn("label", F.col("demand").cast("double"))
-    model = mdl.pipeline(mdl.linear(), LINEAR_FEATURES).fit(complete)
+    model = mdl.pipeline(mdl.linear(), LINEAR_FEATURES).fit(_train(linear_rows(spark, root)))
     return spark.createDataFrame(mdl.linear_coefficients(model, LINEAR_FEATURES), "term string, coefficient double")
 
 
+def scaled_target_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """A linear model of demand scaled to 0..1 over the train range, its predictions mapped back to bikes."""
+    rows = linear_rows(spark, root).checkpoint()
+    train = _train(rows)
+    model = mdl.fit_scaled_target(mdl.linear(), train, LINEAR_FEATURES)
+    scaled = tf.apply_scaling(rows.withColumn("scaled", F.col("label")), tf.fit_range(
+        train.withColumn("scaled", F.col("label")), ["scaled"]), ["scaled"])
+    return model.transform(scaled).select("station_id", "ts", "split", "scaled", "prediction")
+
+
+def log_model_run(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Fit the linear demand model and log the run; returns its row as read back.
+
+    ``log`` is the folder of the run log (see ``run_log``), by default a new
+    one. Its predictions and coefficients are stored beside the row.
+    """
+    ensure_checkpoint_dir(spark)
+    log = log or scratch_path(spark, "run-log")
+    rows = linear_rows(spark, root).checkpoint()
+    spec = mdl.linear()
+    model, metrics, seconds = mdl.fit_and_score(spec, _train(rows), rows, LINEAR_FEATURES)
+    m = {r["split"]: r.asDict() for r in metrics.collect()}
+    run_id = run_log.append_run(
+        spark, log, run_log.run_row(m, study_id=run_log.fresh_id(), experiment="algorithm_comparison", model_name=spec.name,
+                                    family=spec.family, feature_set="all", n_features=len(LINEAR_FEATURES), sample_ratio=1.0,
+                                    sample_size=m["train"]["n"], fit_seconds=seconds,
+                                    params=json.dumps({"features": LINEAR_FEATURES, "intercept": True, "penalty": 0.0})),
+        model.transform(rows).select("station_id", "ts", "split", "label", "prediction"),
+        mdl.linear_coefficients(model, LINEAR_FEATURES))
+    return run_log.read_runs(spark, log).where(F.col("run_id") == run_id)
+
+
 def _rmse(scored: DataFrame) -> tuple[float, int]:
     m = regression_metrics(scored, "label", "prediction").first()
     return float(m["rmse"]), int(m["n"])
@@ -167,11 +204,28 @@ def evaluate_models(table: DataFrame, specs: list[mdl.ModelSpec], features: list
     return spark.createDataFrame(rows, schema), fitted
 
 
-def algorithm_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Fit each candidate regressor, score every split, time the fits; one run per model."""
+def algorithm_comparison(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Fit each candidate regressor, score every split and time the fits.
+
+    Every fit is a run in ``log`` (by default a new run log), failed ones too,
+    with its predictions and feature weights. Returns the runs of this study.
+    """
     table = model_table(spark, root)
-    runs, _ = evaluate_models(table, candidate_models(table), study="algorithm_comparison")
-    return runs
+    log = log or scratch_path(spark, "run-log")
+    specs = {spec.name: spec for spec in candidate_models(table)}
+    runs, fitted = evaluate_models(table, list(specs.values()), study="algorithm_comparison")
+    study, size = run_log.fresh_id(), _train(table).count()
+    for r in runs.collect():
+        model = fitted.get(r["model"])
+        values = {c: r[c] for c in runs.columns if c.endswith(("_rmse", "_mae", "_r2", "_mape", "_smape", "_seconds"))}
+        run_log.append_run(
+            spark, log, values | {
+                "study_id": study, "experiment": r["experiment"], "model_name": r["model"], "family": r["family"],
+                "feature_set": "all", "n_features": r["n_features"], "sample_ratio": 1.0, "sample_size": size,
+                "status": "ok" if model else "failed", "params": json.dumps({"features": SCORING} | specs[r["model"]].params)},
+            model and model.transform(table).select("station_id", "ts", "split", "label", "prediction"),
+            model and mdl.feature_weights(model, SCORING))
+    return run_log.read_runs(spark, log).where(F.col("study_id") == study)
 
 
 def ridge_lasso_fits(spark: SparkSession, root: str) -> DataFrame:
@@ -190,24 +244,6 @@ def ridge_lasso_fits(spark: SparkSession, root: str) -> DataFrame:
                                       "n_nonzero int, fit_seconds double")
 
 
-def unlimited_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Scores of an 800-tree random forest of demand, as deep as MLlib grows trees, with two rows in a leaf at least."""
-    spec = mdl.random_forest(800, mdl.MAX_TREE_DEPTH, 2)
-    return evaluate_models(model_table(spark, root), [spec], study="unlimited_forest")[0]
-
-
-def feature_subset_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Scores of 1000 trees of demand that all see every row, with random features at each split."""
-    spec = mdl.feature_subset_forest(1000, mdl.MAX_TREE_DEPTH)
-    return evaluate_models(model_table(spark, root), [spec], study="feature_subset_forest")[0]
-
-
-def slow_boosting(spark: SparkSession, root: str) -> DataFrame:
-    """Scores of 500 boosting rounds of demand at rate 0.05, depth 8, each on 90% of the rows."""
-    spec = mdl.gradient_boosting(500, 0.05, 8, 0.9)
-    return evaluate_models(model_table(spark, root), [spec], study="slow_boosting")[0]
-
-
 def _predictions(table: DataFrame, fitted: dict) -> DataFrame:
     """Long table (station_id, ts, split, label, model, prediction)."""
     parts = [m.transform(table).select("station_id", "ts", "split", "label", F.lit(name).alias("model"), "prediction")
@@ -287,15 +323,15 @@ def stacking_ensembles(spark: SparkSession, root: str, folds: int = 5) -> DataFr
 
 
 def cross_validate(spark: SparkSession, root: str, k: int = 5, shuffle: bool = False) -> DataFrame:
-    """Mean and population deviation of fold RMSE and R² of a linear model over k folds of the train rows."""
-    table = model_table(spark, root)
-    folds = split_ops.k_folds(_train(table), ["station_id", "ts"], k, shuffle=shuffle).persist()
-    per = []
-    for f in range(1, k + 1):
-        model = mdl.pipeline(mdl.linear(), SCORING).fit(folds.where(F.col("fold") != f))
-        m = regression_metrics(model.transform(folds.where(F.col("fold") == f)), "label", "prediction").first()
-        per.append((f, float(m["rmse"]), m["r2"]))
-    df = spark.createDataFrame(per, "fold int, rmse double, r2 double")
+    """Mean and population deviation of fold RMSE and R² of a linear model over k folds of the train rows.
+
+    One pass adds up products per fold; a fold's model is fitted on the sum of the others.
+    """
+    folds = split_ops.k_folds(_train(model_table(spark, root)), ["station_id", "ts"], k, shuffle=shuffle)
+    sums = gram.product_sums(folds, SCORING, "label", ["fold"])
+    whole = sum(sums.values())
+    per = [gram.scores(held, gram.fit(whole - held)) for held in sums.values()]
+    df = spark.createDataFrame([(float(mse) ** 0.5, r2) for mse, r2 in per], "rmse double, r2 double")
     return df.agg(F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("std_rmse"),
                   F.avg("r2").alias("mean_r2"), F.stddev_pop("r2").alias("std_r2"),
                   F.count(F.lit(1)).cast("int").alias("folds")).withColumn(
@@ -303,27 +339,24 @@ def cross_validate(spark: SparkSession, root: str, k: int = 5, shuffle: bool = F
 
 
 def grid_search(spark: SparkSession, root: str, folds: int = 3) -> DataFrame:
-    """Ridge alpha with the lowest mean MSE over expanding time folds, refitted on all train rows."""
-    table = model_table(spark, root).persist()
-    n, s = _label_stats(table)
-    train = _train(table)
-    roles = split_ops.expanding_folds(train, folds).persist()
-    scores = []
-    for alpha in ALPHAS:
-        mses = []
-        for f in range(1, folds + 1):
-            fold = roles.where(F.col("fold") == f)
-            seen = fold.where(F.col("role") == "train")
-            size = seen.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("s")).first()
-            model = mdl.pipeline(mdl.ridge(alpha, size["n"], size["s"] or 1.0), SCORING).fit(seen)
-            m = regression_metrics(model.transform(fold.where(F.col("role") == "test")), "label", "prediction").first()
-            mses.append(float(m["mse"]))
-        scores.append((alpha, sum(mses) / len(mses)))
-    best_alpha = min(scores, key=lambda t: (t[1], t[0]))[0]
-    best = mdl.pipeline(mdl.ridge(best_alpha, n, s), SCORING).fit(train)
-    test = regression_metrics(best.transform(table.where(F.col("split") == "test")), "label", "prediction").first()
-    return spark.createDataFrame([(a, m, a == best_alpha, float(test["rmse"]) if a == best_alpha else None)
-                                  for a, m in scores],
+    """Ridge alpha with the lowest mean MSE over expanding time folds, refitted on all train rows.
+
+    Each fold's train rows are those of the fold before and its test rows, so their sums of products are added up.
+    """
+    table = model_table(spark, root)
+    roles = split_ops.expanding_folds(_train(table), folds).where("role = 'test' or fold = 1")
+    sums = gram.product_sums(roles, SCORING, "label", ["fold", "role"])
+    seen, errors = sums[1, "train"], {alpha: [] for alpha in ALPHAS}
+    for fold in range(1, folds + 1):
+        held = sums[fold, "test"]
+        for alpha in ALPHAS:
+            errors[alpha].append(gram.scores(held, gram.fit(seen, alpha))[0])
+        seen = seen + held
+    means = {alpha: float(sum(mses) / len(mses)) for alpha, mses in errors.items()}
+    best = min(ALPHAS, key=lambda alpha: (means[alpha], alpha))
+    parts = gram.product_sums(table, SCORING, "label", ["split"])
+    test = float(gram.scores(parts["test",], gram.fit(parts["train",], best))[0]) ** 0.5
+    return spark.createDataFrame([(a, m, a == best, test if a == best else None) for a, m in means.items()],
                                  "alpha double, mean_cv_mse double, best boolean, refit_test_rmse double")
 
 
@@ -351,16 +384,8 @@ def select_by_model(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Feature scores from recursive elimination (linear), lasso magnitudes and forest importances."""
     table = model_table(spark, root).persist()
     train = _train(table)
-    # Recursive elimination: drop the smallest standardised |coefficient| each round.
-    scaled = mdl.ModelSpec("rfe", "linear", mdl.linear().estimator, scale=True)
-    remaining, rank = list(SCORING), {}
-    while len(remaining) > 1:
-        model = mdl.pipeline(scaled, remaining).fit(train)
-        coefs = dict(zip(remaining, (float(abs(c)) for c in model.stages[-1].coefficients)))
-        weakest = min(remaining, key=lambda f: (coefs[f], f))
-        rank[weakest] = len(remaining)
-        remaining.remove(weakest)
-    rank[remaining[0]] = 1
+    order = gram.eliminate(gram.product_sums(train, SCORING, "label")[()])
+    rank = {SCORING[place]: len(SCORING) - i for i, place in enumerate(order)}
     lasso_spec = mdl.ModelSpec("lasso", "linear", mdl.lasso(0.1).estimator.copy().setStandardization(True), scale=True)
     lasso = dict(zip(SCORING, (float(abs(c)) for c in
                                mdl.pipeline(lasso_spec, SCORING).fit(train).stages[-1].coefficients)))
@@ -546,51 +571,3 @@ def ensemble_study(spark: SparkSession, root: str) -> DataFrame:
                                                        F.col("r2").alias("test_r2"), F.col("mae").alias("test_mae"))
     j = val.join(test, "model")
     return j.withColumn("rank", F.row_number().over(Window.orderBy("val_rmse", "model")).cast("int"))
-
-
-def kernel_and_network_models(spark: SparkSession, root: str, rounds: int = 150) -> DataFrame:
-    """Epsilon-insensitive kernel regression (random Fourier features) and a
-    ReLU network, both on standardised inputs with early stopping on the
-    validation rows; metrics per model and split."""
-    from cyclestat.operators import gradient as gd
-    from cyclestat.operators import transform as tf
-
-    table = model_table(spark, root)
-    stats = tf.fit_standard(_train(table), SCORING)
-    scaled = tf.apply_scaling(table, stats, SCORING)
-    mu, sd = gd.label_scale(_train(scaled), "label")
-    scaled = scaled.withColumn("_y", (F.col("label") - mu) / sd).persist()
-    train, valid = _train(scaled), scaled.where(F.col("split") == "validation")
-    parts = []
-    for kind, spec, name in (("kernel", gd.KernelSpec(), "Kernel regression (RBF features)"),
-                             ("network", gd.NetworkSpec(), "ReLU network")):
-        params, _ = gd.train(train, valid, SCORING, "_y", kind, spec, rounds=rounds)
-        pred = gd.predict(scaled.select("split", "label", *SCORING), SCORING, kind, params, "_p")
-        parts.append(pred.select("split", "label", (F.col("_p") * sd + mu).alias("prediction"),
-                                 F.lit(name).alias("model")))
-    return regression_metrics(parts[0].unionByName(parts[1]), "label", "prediction", ["model", "split"])
-
-
-# Neighbour counts of the compared k-nearest-neighbour regressors; each is scored with uniform and distance weights.
-KNN_KS = [5, 7, 15, 20, 25]
-
-
-def knn_regression(spark: SparkSession, root: str, ks: list[int] = KNN_KS) -> DataFrame:
-    """k-nearest-neighbour regression of demand on the 15 standardised inputs.
-
-    Every validation and test row is predicted from its exact k nearest train
-    rows (Euclidean), as their plain mean and as their 1/distance-weighted
-    mean; metrics per k, weighting and split.
-    """
-    from cyclestat.operators import neighbours as nn
-    from cyclestat.operators import transform as tf
-
-    table = model_table(spark, root)
-    stats = tf.fit_standard(_train(table), SCORING)
-    scaled = tf.apply_scaling(table, stats, SCORING).checkpoint()
-    key = ["station_id", "ts"]
-    queries = scaled.where(F.col("split").isin("validation", "test"))
-    found = nn.nearest_neighbours(_train(scaled), queries, SCORING, max(ks), key, key)
-    preds = nn.neighbour_predictions(found, ks, key).join(queries.select(*key, "split", "label"), key)
-    preds = preds.withColumn("model", F.format_string("KNN k=%d %s", F.col("k"), F.col("weights")))
-    return regression_metrics(preds, "label", "prediction", ["model", "k", "weights", "split"])

@@ -176,16 +176,25 @@ def robust_scale(spark: SparkSession, root: str) -> DataFrame:
     return tf.apply_scaling(rows, stats, MEASURES).select(*KEYS, *MEASURES)
 
 
-ONE_HOT_COLUMNS = ["season", "holiday", "functioning"]
+# The known values of each category, sorted; the first has no dummy of its own.
+CATEGORY_LEVELS = {"season": ["Autumn", "Spring", "Summer", "Winter"], "holiday": ["false", "true"],
+                   "functioning": ["false", "true"]}
 
 
 def one_hot_categories(spark: SparkSession, root: str) -> DataFrame:
-    """Integer dummies of season, holiday and functioning, first level dropped."""
-    r = readings(spark, root)
-    levels = tf.fit_levels(r, ONE_HOT_COLUMNS)
-    out = tf.one_hot(r, levels)
-    dummies = [f"{c}_{v}" for c in ONE_HOT_COLUMNS for v in levels[c][1:]]
-    return out.select(*KEYS, *dummies)
+    """Dummies for season, holiday and functioning without their first levels; a null has none."""
+    dummies = [f"{c}_{v}" for c, levels in CATEGORY_LEVELS.items() for v in levels[1:]]
+    return tf.one_hot(readings(spark, root), CATEGORY_LEVELS).select(*KEYS, *dummies)
+
+
+POWER_MEASURES = ["wind", "visibility", "dew_point", "solar"]
+
+
+def power_features(spark: SparkSession, root: str) -> DataFrame:
+    """Squares and logarithms of wind, visibility, dew point and sunshine of every reading."""
+    rows = readings(spark, root).select(*KEYS, *POWER_MEASURES).checkpoint()
+    terms = [f"{c}_{kind}" for kind in ("squared", "log") for c in POWER_MEASURES]
+    return tf.power_terms(rows, POWER_MEASURES).select(*KEYS, *terms)
 
 
 def calendar_columns(ts: str = "ts") -> dict[str, F.Column]:
@@ -311,6 +320,10 @@ SELECT_BY_VARIANCE_SQL = readings_sql(_TRAIN + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{f}' AS feature, var_samp({f}) AS var, coalesce(var_samp({f}) > 0.01, false) AS selected FROM train"
     for f in FEATURES))
 
+POWER_FEATURES_SQL = readings_sql(
+    "SELECT station_id, ts, " + ", ".join(f"{c} * {c} AS {c}_squared" for c in POWER_MEASURES) + ", "
+    + ", ".join(f"CASE WHEN min({c}) OVER () > 0 THEN ln(1 + {c}) END AS {c}_log" for c in POWER_MEASURES) + " FROM current_readings")
+
 WINSORIZE_DEMAND_SQL = readings_sql("WITH" + _POSITIONS + """,
 f AS (SELECT quantile_cont(CAST(demand AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(demand AS DOUBLE), 0.75) AS q3
       FROM splits WHERE split = 'train')

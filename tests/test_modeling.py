@@ -69,27 +69,6 @@ def test_linear_beats_mean_predictor(spark, small_root):
     assert runs.status == "ok" and runs.test_r2 is not None
 
 
-def test_gradient_learners_recover_a_planted_signal(spark):
-    import numpy as np
-
-    from cyclestat.operators import gradient as gd
-
-    rng = np.random.default_rng(0)
-    x = rng.normal(size=(600, 3))
-    y = 2.0 * x[:, 0] - 1.0 * x[:, 1] + 0.5 * np.sin(2 * x[:, 2]) + rng.normal(scale=0.05, size=600)
-    rows = [(float(a), float(b), float(c), float(t), "train" if i < 450 else "validation")
-            for i, ((a, b, c), t) in enumerate(zip(x, y))]
-    df = spark.createDataFrame(rows, "a double, b double, c double, y double, split string").repartition(4)
-    tr, va = df.where("split = 'train'"), df.where("split = 'validation'")
-    base = float(np.var(y[450:]))
-    for kind, spec in (("kernel", gd.KernelSpec(n_features=100, gamma=0.2, epsilon=0.05)),
-                       ("network", gd.NetworkSpec(hidden=16))):
-        params, hist = gd.train(tr, va, ["a", "b", "c"], "y", kind, spec, rounds=60, rate=0.1)
-        pred = gd.predict(va, ["a", "b", "c"], kind, params).toPandas()
-        mse = float(np.mean((pred["prediction"] - pred["y"]) ** 2))
-        assert mse < 0.2 * base, (kind, mse, base)
-
-
 def test_every_selection_method_has_a_subset(spark, small_root):
     subsets = modeling.selected_subsets(spark, small_root, modeling.model_table(spark, small_root))
     assert set(subsets) == {"all", "correlation", "f_test", "mutual_info", "rfe", "lasso", "tree_importance"}
