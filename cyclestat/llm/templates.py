@@ -2,28 +2,33 @@
 
 Menus, footers and the like are known by their elements and names. Other
 boilerplate shows by repetition: every element's subtree is hashed, subtrees
-are counted per host, and those on many different pages are removed. Copies of
-a page count once, so that an article is not taken for boilerplate.
+are counted per host, and those that recur there much more than on other hosts
+are removed. Copies of a page count once, so that an article is not taken for
+boilerplate, and neither is a sentence that is as common everywhere.
 """
 
 from __future__ import annotations
 
-import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclestat.session import ensure_checkpoint_dir
+from cyclestat.session import ensure_checkpoint_dir, scratch_path
 
-#: A subtree on this many different pages of a host belongs to the site's template.
+#: A subtree of a site's template is on this many different pages of the host,
 MIN_PAGES = 20
-#: On small hosts this share of the different pages is enough, but never fewer pages than the floor.
+#: or, on small hosts, on this share of them, but never on fewer than the floor.
 MIN_SHARE = 0.5
 FLOOR = 3
+#: Unless it is on that share anyway, its share is at least this, and so many times the share of other hosts' pages with it.
+LEAST_SHARE = 0.02
+TIMES_ELSEWHERE = 2.0
 
 #: Elements that never hold the article.
 SKIPPED = frozenset("head script style noscript template iframe object svg canvas nav header footer aside form button "
@@ -39,8 +44,13 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var".split())
 ARTICLES = frozenset(("article", "main"))
+#: A new paragraph or list item ends an open one only within these.
+SCOPES = frozenset("ul ol div article section td main blockquote body".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A quote opens a value only after an equals sign. Every branch runs to its end or that of the page, so no text is read twice.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)
+    | <(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++ | [^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z) | '[^']*+(?:'|\Z) | [^\s>]*+))?+)*+)(?:>|\Z)
+    | <[!?/][^>]*+(?:>|\Z)""", re.S | re.X)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -53,31 +63,69 @@ def _is_skipped(tag: str, attributes: str) -> bool:
     return any(name in SKIPPED_NAMES for name in re.split(r"[^a-z]+", names))
 
 
-def page_blocks(source: str) -> list[tuple[str, list[int]]]:
-    """Blocks of the article in page order: text, and hashes of the subtrees around it.
+class Element:
+    """An element of a page: what it stands in, and a hash of its name, text and child elements."""
+
+    __slots__ = ("tag", "parent", "skipped", "article", "paragraph", "item", "content", "hash", "removed")
+
+    def __init__(self, tag: str, parent: Element | None, skipped: bool = False):
+        self.tag, self.parent, self.content, self.hash, self.removed = tag, parent, [tag.encode()], 0, None
+        self.skipped = skipped or parent is not None and parent.skipped
+        self.article = tag in ARTICLES or parent is not None and parent.article
+        # The open paragraph and list item that a new one would end.
+        inside = parent is not None and tag not in SCOPES
+        self.paragraph = self if tag == "p" else parent.paragraph if inside else None
+        self.item = self if tag == "li" else parent.item if inside else None
+
+    def is_part(self) -> bool:
+        """Whether the element may belong to a template: the article itself does not, however often a site repeats it."""
+        return bool(self.tag) and self.tag not in INLINE and self.tag not in ARTICLES and self.tag not in ("html", "body")
+
+    def is_removed(self, removed: frozenset[int]) -> bool:
+        """Whether the element or one around it is among the removed subtrees."""
+        path, element = [], self
+        while element is not None and element.removed is None:
+            path.append(element)
+            element = element.parent
+        gone = element is not None and element.removed
+        for element in reversed(path):
+            gone = element.removed = gone or element.is_part() and element.hash in removed
+        return gone
+
+
+def page_blocks(source: str) -> list[tuple[str, Element]]:
+    """Blocks of the article in page order: text, and the element that each stands in.
 
     The article is what ``article`` or ``main`` elements hold; without text in
     one, the whole body counts. Character references are decoded and white
-    space becomes one space.
+    space becomes one space. The time grows with the length of the page,
+    however broken or deeply nested it is.
     """
-    blocks: list[tuple[str, bool, list[dict]]] = []
-    open_: list[dict] = []
+    blocks: list[tuple[str, Element]] = []
     pieces: list[str] = []
+    top, names, place = Element("", None), Counter(), 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not any(e["skipped"] for e in open_):
-            around = [e for e in open_ if e["tag"] not in INLINE]
-            blocks.append((text, any(e["tag"] in ARTICLES for e in open_), around))
-
-    def close(position: int) -> None:
-        element = open_.pop()
-        element["end"] = position
+        if text and not top.skipped:
+            blocks.append((text, top))
+
+    def close() -> None:
+        nonlocal top
+        digest = blake2b(b"\0".join(top.content), digest_size=8).digest()
+        top.hash, top.content = int.from_bytes(digest, "little", signed=True), None
+        names[top.tag] -= 1
+        top = top.parent
+        top.content.append(digest)
+
+    def add(text: str) -> None:
+        if text:
+            pieces.append(text)
+            top.content.append(text.encode("utf-8", "replace"))
 
-    place = 0
     while found := _TAG.search(source, place):
-        pieces.append(source[place:found.start()])
+        add(source[place:found.start()])
         place = found.end()
         if not found[2]:
             continue
@@ -86,85 +134,115 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
             pieces.append(" ")
         if tag in VOID and tag != "hr":
             continue
-        if tag not in INLINE or _is_skipped(tag, found[3]):
+        skipped = _is_skipped(tag, found[3])
+        if tag not in INLINE or skipped:
             end_block()
         if tag == "hr":
             continue
         if found[1]:
-            if any(e["tag"] == tag for e in open_):
-                if any(e["skipped"] for e in open_):
+            if names[tag] > 0:
+                if top.skipped:
                     end_block()
-                while open_[-1]["tag"] != tag:
-                    close(found.start())
-                close(found.end())
+                while top.tag != tag:
+                    close()
+                close()
             continue
         if tag in RAW:
-            ending = re.compile(rf"</{tag}[^>]*>", re.I).search(source, place)
+            ending = re.compile(rf"</{tag}[^>]*+(?:>|\Z)", re.I).search(source, place)
             place = ending.end() if ending else len(source)
             continue
-        if tag == "p" or tag not in INLINE and open_ and open_[-1]["tag"] == "p" or tag == "li":
-            ended = "li" if tag == "li" else "p"
-            above = [e["tag"] for e in open_]
-            limit = max((i for i, t in enumerate(above) if t in ("ul", "ol", "div", "article", "section", "td", "main",
-                                                                 "blockquote", "body")), default=-1)
-            if ended in above[limit + 1:]:
-                while open_.pop()["tag"] != ended or ended in [e["tag"] for e in open_[limit + 1:]]:
-                    pass
-        if not found[3].endswith("/") or tag not in VOID:
-            open_.append({"tag": tag, "skipped": _is_skipped(tag, found[3]), "start": found.start(), "end": None})
-    pieces.append(source[place:])
+        ended = top.item if tag == "li" else top.paragraph if tag not in INLINE else None
+        while ended is not None and ended.content is not None:
+            close()
+        top = Element(tag, top, skipped)
+        names[tag] += 1
+    add(source[place:])
     end_block()
-    chosen = [b for b in blocks if b[1]] or blocks
-
-    def hashed(element: dict) -> int:
-        if "hash" not in element:
-            body = source[element["start"]:element["end"]].encode("utf-8", "replace")
-            element["hash"] = int.from_bytes(hashlib.blake2b(body, digest_size=8).digest(), "little", signed=True)
-        return element["hash"]
-
-    # The article itself is no template, however often a site repeats it.
-    return [(text, [hashed(e) for e in around if e["tag"] not in ARTICLES and e["tag"] not in ("html", "body")
-                    and e["end"] is not None]) for text, _, around in chosen]
-
-
-_BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))
-
-
-def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-              min_share: float = MIN_SHARE, min_pages: int = MIN_PAGES, floor: int = FLOOR) -> DataFrame:
+    while top.parent is not None:
+        close()
+    return [block for block in blocks if block[1].article] or blocks
+
+
+def page_subtrees(blocks: list[tuple[str, Element]]) -> list[int]:
+    """Hashes of all elements around the blocks that may belong to a template."""
+    seen, hashes = set(), set()
+    for _, element in blocks:
+        while element is not None and id(element) not in seen:
+            seen.add(id(element))
+            if element.is_part():
+                hashes.add(element.hash)
+            element = element.parent
+    return list(hashes)
+
+
+def recurring_subtrees(subtrees: DataFrame, min_share: float = MIN_SHARE, min_pages: int = MIN_PAGES, floor: int = FLOOR,
+                       least_share: float = LEAST_SHARE, times_elsewhere: float = TIMES_ELSEWHERE) -> DataFrame:
+    """``host`` and ``subtree`` of site templates, from the ``host``, ``body`` and ``subtrees`` of pages."""
+    pages = subtrees.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    everywhere = pages.agg(F.sum("pages").alias("all_pages"))
+    counts = subtrees.select("host", "body", F.explode("subtrees").alias("subtree")).distinct().groupBy("host", "subtree").agg(
+        F.count("*").alias("n"))
+    common = counts.where(F.col("n") >= min(floor, min_pages)).join(pages, "host").where(
+        F.col("n") >= F.least(F.lit(min_pages), F.greatest(F.lit(floor), F.ceil(min_share * F.col("pages")))))
+    totals = counts.groupBy("subtree").agg(F.sum("n").alias("total"))
+    share = F.col("n") / F.col("pages")
+    elsewhere = (F.col("total") - F.col("n")) / F.greatest(F.col("all_pages") - F.col("pages"), F.lit(1))
+    return common.join(totals, "subtree").crossJoin(F.broadcast(everywhere)).where(
+        (share >= min_share) | (share >= least_share) & (share >= times_elsewhere * elsewhere)).select("host", "subtree")
+
+
+def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", **rule) -> DataFrame:
     """The article of every page as plain text: id, url and ``text`` (empty if there is none).
 
-    Subtrees on ``min_pages`` different pages of a host are removed; where
-    ``min_share`` of its different pages is less, that many are enough, but at
-    least ``floor``. Pages with the same text count as one. Pages without a host
-    are only cleaned by element.
-    Ids must be unique; rows without an id keep their recurring parts.
+    Pages are read twice: first for the hashes of their subtrees, then for the
+    text without those that recur (``recurring_subtrees``, which takes
+    ``rule``). Pages with the same text count as one. Pages without a host are
+    only cleaned by element. Ids must be unique, or the copies of a row appear
+    several times; rows without an id keep their recurring parts. Null pages
+    are empty.
     """
+    spark, kind = pages.sparkSession, pages.schema[id_col].dataType.simpleString()
+    picked = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
+                          F.col(html_col).cast("string").alias("html"))
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies, subtrees = [], []
+            for source in batch.column(2):
+                blocks = page_blocks(source.as_py() or "")
+                text = "\n".join(text for text, _ in blocks).encode("utf-8", "replace")
+                bodies.append(int.from_bytes(blake2b(text, digest_size=8).digest(), "little", signed=True))
+                subtrees.append(page_subtrees(blocks))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bodies, pa.int64()),
+                                              pa.array(subtrees, pa.list_(pa.int64()))], names=["id", "host", "body", "subtrees"])
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        """A small table has a known size once it is written, so Spark can send it to all tasks instead of moving pages."""
+        path = scratch_path(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    subtrees = stored(picked.withColumn("host", host).where("host != '' and id is not null").select("id", "host", "html").mapInArrow(
+        scan, f"id {kind}, host string, body bigint, subtrees array<bigint>"), "subtrees")
+    recurring = stored(recurring_subtrees(subtrees, **rule), "templates")
+    removed = stored(subtrees.select("id", "host", F.explode("subtrees").alias("subtree")).join(recurring, ["host", "subtree"])
+                     .groupBy("id").agg(F.collect_set("subtree").alias("removed")), "removed")  # bounded by the page
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = [[{"text": t, "subtrees": s} for t, s in page_blocks(source or "")]
-                      for source in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(blocks, _BLOCKS)],
-                                             names=["id", "url", "blocks"])
-
-    picked = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string"), F.col(html_col).cast("string"))
-    parsed = picked.mapInArrow(run, f"id {pages.schema[id_col].dataType.simpleString()}, url string, "
-                                    "blocks array<struct<text:string,subtrees:array<bigint>>>")
-    parsed = parsed.withColumn("host", F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1))).checkpoint()
-    subtrees = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["subtrees"])))
-    body = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
-    hosted = parsed.where("host != '' and id is not null").select("id", "host", body.alias("body"), subtrees.alias("subtrees"))
-    held = hosted.select("id", "host", "body", F.explode("subtrees").alias("subtree"))
-    enough = hosted.select("host", "body").distinct().groupBy("host").agg(
-        F.least(F.lit(min_pages), F.greatest(F.lit(floor), F.ceil(min_share * F.count("*")))).alias("enough"))
-    recurring = held.select("host", "subtree", "body").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")) \
-        .where(F.col("n") >= min(floor, min_pages)).join(enough, "host").where("n >= enough").select("host", "subtree")
-    removed = held.join(recurring, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("removed"))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("removed")), F.lit(False)))
-    return parsed.join(removed, "id", "left").select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col),
-        F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))
+            texts = []
+            for source, gone in zip(batch.column(2), batch.column(3)):
+                blocks = page_blocks(source.as_py() or "")
+                if gone.is_valid:
+                    hashes = frozenset(gone.as_py())
+                    blocks = [block for block in blocks if not block[1].is_removed(hashes)]
+                texts.append(" ".join(text for text, _ in blocks))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
+                                             names=[id_col, url_col, "text"])
+
+    return picked.join(removed, "id", "left").select("id", "url", "html", "removed").mapInArrow(
+        read, f"`{id_col}` {kind}, `{url_col}` string, text string")
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
