@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclestat.llm.components import connected_components
@@ -30,6 +30,9 @@ MAX_EDITS = 4
 #: More lines that share a window are divided by length and letters before they are compared.
 MAX_COMPARED = 1024
 
+#: Bytes of text whose lines are filed together, without copies.
+FILED_BYTES = 8 << 20
+
 #: Places of the windows in a cell with so many cells before it; their differences cover every move by that many places.
 _PLACES = ((0,), (0, 1), (0, 1, 2))
 #: Letters whose number divides crowded lines, and the width of a division.
@@ -112,8 +115,8 @@ def _window_keys(hashed: SpanHash, at: np.ndarray, first: np.ndarray, size: np.n
                                     pa.array(np.concatenate(keys)[np.argsort(owner, kind="stable")].view(np.int64)))
 
 
-def _lines_of(chunk, min_chars: int, min_words: int) -> dict[str, np.ndarray | pa.ListArray]:
-    """Lines of every row that may repeat: number in the text, bytes, hash, and the keys of their windows."""
+def _lines_of(chunk, min_chars: int, min_words: int) -> dict:
+    """Lines of every row that may repeat: number in the text, bytes, hash, and a function for the keys of their windows."""
     breaks = np.flatnonzero(chunk.data == 0x0A)
     starts = np.union1d(breaks + 1, chunk.offsets[:-1])
     row = np.searchsorted(chunk.offsets, starts, "right") - 1
@@ -129,7 +132,7 @@ def _lines_of(chunk, min_chars: int, min_words: int) -> dict[str, np.ndarray | p
     starts, ends, row, number, first, size = (x[keep] for x in (starts, ends, row, number, first, size))
     hashed, at = SpanHash(chunk.data), np.append(letters, len(chunk.data))
     return {"row": row, "number": number, "start": starts - chunk.offsets[row], "size": ends - starts,
-            "line": hashed(starts, ends).view(np.int64), "keys": _window_keys(hashed, at, first, size, min_chars)}
+            "line": hashed(starts, ends).view(np.int64), "windows": lambda: _window_keys(hashed, at, first, size, min_chars)}
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -194,14 +197,28 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(found["row"] + chunk.first)), *(
                         pa.array(found[n].astype(np.int32)) for n in ("number", "start", "size")),
-                     pa.array(found["line"]), found["keys"]], names=["id", "number", "start", "size", "line", "keys"])
+                     pa.array(found["line"])], names=["id", "number", "start", "size", "line"])
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(0), FILED_BYTES):
+                found = _lines_of(chunk, min_chars, min_words)
+                if not len(found["line"]):
+                    continue
+                keys = found["windows"]()
+                lines = np.repeat(found["line"], np.diff(keys.offsets.to_numpy()))
+                keys = keys.flatten().to_numpy()
+                once = np.unique(mix(lines.view(np.uint64) ^ mix(keys.view(np.uint64))), return_index=True)[1]  # copies are filed once
+                yield pa.RecordBatch.from_arrays([pa.array(lines[once]), pa.array(keys[once])], names=["line", "key"])
 
     path = scratch_path(spark, "lines")
-    texts.mapInArrow(scan, f"id {kind}, number int, start int, size int, line bigint, keys array<bigint>").write.parquet(path)
+    texts.mapInArrow(scan, f"id {kind}, number int, start int, size int, line bigint").write.parquet(path)
     lines = spark.read.parquet(path)
-    filed = lines.select("line", F.explode("keys").alias("key"))
-    shared = filed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high")
-    met = filed.join(shared.select("key"), "key").distinct().checkpoint()
+    # One shuffle by window: each finds its first and last line there, and lines that have a window to themselves go.
+    window = Window.partitionBy("key")
+    filed = texts.select("text").mapInArrow(file, "line bigint, key bigint").select(
+        "line", "key", F.min("line").over(window).alias("low"), F.max("line").over(window).alias("high"))
+    met = filed.where("low != high").select("key", "line").distinct().checkpoint()
     # Near lines share most of their windows; windows of the same lines are looked at once.
     groups = met.groupBy("key").agg(F.count("*").alias("held"), F.bit_xor("line").alias("mark")) \
         .groupBy("held", "mark").agg(F.min("key").alias("key"))
@@ -214,7 +231,7 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     many = _divided(compared.where(F.col("held") > max_compared))
     links = few.unionByName(many).drop("held").groupBy("key", "part").applyInArrow(_compare, "a bigint, b bigint")
     classes = connected_components(links).select(F.col("id").alias("line"), "component")
-    classed = lines.drop("keys").join(classes, "line", "left").withColumn("line_class", F.coalesce("component", "line"))
+    classed = lines.join(classes, "line", "left").withColumn("line_class", F.coalesce("component", "line"))
     heads = classed.groupBy("line_class").agg(F.min(F.struct("id", "number")).alias("head"))
     return classed.join(heads, "line_class").select(
         F.col("id").alias(id_col), "number", "start", "size", "line_class",
