@@ -269,4 +269,5 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document is text that also stands elsewhere, and a digest of the rest."""
     ensure_checkpoint_dir(spark)
     return remove_repeats(spark.read.parquet(f"{root}/documents.parquet")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_bytes") - F.col("n_removed")).alias("n_kept"))
