@@ -27,10 +27,21 @@ DOCUMENT_ORDER = 3
 BACKOFF = 0.4
 #: Text bytes per block. The number of packed rows is at most the square of the number of blocks, so very large
 #: corpora want larger blocks.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
+#: Bits of an n-gram's hash.
+HASH_BITS = 56
 #: Stands for any word, so that its count is the number of words.
-_ANY_WORD = np.uint64(0x5851F42D4C957F2D)
+_ANY_WORD = np.uint64(0x51F42D4C957F2D)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers by significance of their bytes: the many leading zeros of small ones then compress to almost nothing."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -43,7 +54,7 @@ def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], list[np.ndarr
         hashes = SpanHash(chunk.data)(found.starts, found.ends)
         for n in range(1, order + 1):
             at = windows(found, n)
-            grams[n - 1].append(combine(hashes, n)[at] + np.uint64(n))
+            grams[n - 1].append(mix(combine(hashes, n)[at] + np.uint64(n)) >> np.uint64(64 - HASH_BITS))
             ends[n - 1].append(at + n - 1 + done)
         firsts.append(found.rows[1:] + done)
         done += len(hashes)
@@ -57,12 +68,14 @@ def _requests(docs: DataFrame, order: int, bits: int) -> DataFrame:
         distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
         place = np.searchsorted(distinct, _ANY_WORD)
         distinct, counts = np.insert(distinct, place, _ANY_WORD), np.insert(counts, place, firsts[-1])
-        part = (distinct >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(distinct), np.int64)
+        part = (distinct >> np.uint64(HASH_BITS - bits)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(part)) + 1
         starts = np.concatenate([[0], cuts]).astype(np.int64)
-        pack = lambda values: pa.array([v.tobytes() for v in np.split(values.astype("<i8" if values is counts else "<u8"), cuts)], pa.binary())
+        # Sorted hashes are sent as their differences, which are smaller.
+        grams = [pack(np.diff(found, prepend=np.uint64(0))) for found in np.split(distinct, cuts)]
         return pa.table({"block": pa.array([table["block"][0].as_py()] * len(starts), pa.int64()),
-                         "part": part[starts], "grams": pack(distinct), "counts": pack(counts)})
+                         "part": part[starts], "grams": pa.array(grams, pa.binary()),
+                         "counts": pa.array(list(map(pack, np.split(counts, cuts))), pa.binary())})
 
     return docs.groupBy("block").applyInArrow(run, "block bigint, part bigint, grams binary, counts binary")
 
@@ -71,14 +84,14 @@ def _totals(requests: DataFrame) -> DataFrame:
     """The same rows, with each n-gram's count over all blocks."""
 
     def run(table: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(g.as_buffer(), "<u8") for g in table["grams"]]
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), "<i8") for c in table["counts"]])
+        grams = [np.cumsum(unpack(g)) for g in table["grams"]]
+        counts = np.concatenate([unpack(c) for c in table["counts"]])
         distinct, inverse = np.unique(np.concatenate(grams), return_inverse=True)
         total = np.zeros(len(distinct), np.int64)
         np.add.at(total, inverse, counts)
         parts = np.split(total[inverse], np.cumsum([len(g) for g in grams])[:-1])
         return pa.table({"block": table["block"], "part": table["part"],
-                         "totals": pa.array([p.astype("<i8").tobytes() for p in parts], pa.binary())})
+                         "totals": pa.array(list(map(pack, parts)), pa.binary())})
 
     return requests.groupBy("part").applyInArrow(run, "block bigint, part bigint, totals binary")
 
@@ -130,7 +143,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def run(mine: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("part")
-        counts = np.concatenate([np.frombuffer(t.as_buffer(), "<i8") for t in answers["totals"]] or [np.zeros(0, np.int64)])
+        counts = np.concatenate([unpack(t) for t in answers["totals"]] or [np.zeros(0, np.int64)])
         n_words, log_score = score_texts(mine["text"].combine_chunks(), order, counts, backoff)
         return pa.table({"id": mine["id"], "n_words": pa.array(n_words, pa.int64()), "log_score": pa.array(log_score, pa.float64())})
 
