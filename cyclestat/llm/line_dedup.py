@@ -30,9 +30,6 @@ MAX_EDITS = 4
 #: More lines that share a window are divided by length and letters before they are compared.
 MAX_COMPARED = 1024
 
-#: Bytes of text whose lines are filed together, without copies.
-FILED_BYTES = 8 << 20
-
 #: Places of the windows in a cell with so many cells before it; their differences cover every move by that many places.
 _PLACES = ((0,), (0, 1), (0, 1, 2))
 #: Letters whose number divides crowded lines, and the width of a division.
@@ -201,14 +198,14 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(0), FILED_BYTES):
+            for chunk in chunks(batch.column(0)):
                 found = _lines_of(chunk, min_chars, min_words)
                 if not len(found["line"]):
                     continue
                 keys = found["windows"]()
                 lines = np.repeat(found["line"], np.diff(keys.offsets.to_numpy()))
                 keys = keys.flatten().to_numpy()
-                once = np.unique(mix(lines.view(np.uint64) ^ mix(keys.view(np.uint64))), return_index=True)[1]  # copies are filed once
+                once = np.unique(mix(lines.view(np.uint64) ^ mix(keys.view(np.uint64))), return_index=True)[1]  # copies in a chunk are filed once
                 yield pa.RecordBatch.from_arrays([pa.array(lines[once]), pa.array(keys[once])], names=["line", "key"])
 
     path = scratch_path(spark, "lines")
