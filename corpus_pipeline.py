@@ -2,6 +2,12 @@
 
 Each stage reads the documents that the stage before it kept, applies one
 operator and writes its result. The last stage returns the training mix.
+
+Ids of documents must be unique and not null, as the stages find documents by
+them. Null and empty texts pass every stage but the mix, which takes nothing of
+them: they hold no toxic term, no repeated line, no word run and no benchmark
+item. Of equal or nearly equal texts the smallest id stays. Other columns are
+kept as they are. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
