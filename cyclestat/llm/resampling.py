@@ -162,8 +162,9 @@ def resample(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_co
     noise = F.floor(-1000 * F.log(-F.log((draw + 0.5) / 4294967296)))
     able = F.col("n_words") >= min_words
     # A sort spreads all documents over the tasks in order of rank; places and the sizes of the parts then give the rank.
-    ordered = weigh(docs, gains, id_col, text_col).withColumn("score", F.col("weight") + noise).withColumn("able", able) \
-        .orderBy(F.desc("able"), F.desc("score"), "id").withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    weighed = weigh(docs, gains, id_col, text_col).checkpoint()  # sorting looks at its input twice
+    ordered = weighed.withColumn("score", F.col("weight") + noise).withColumn("able", able).orderBy(
+        F.desc("able"), F.desc("score"), "id").withColumn("place", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright("place", 33)
     sizes = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("n"), F.count_if("able").alias("able"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
