@@ -27,7 +27,7 @@ DOCUMENT_ORDER = 3
 BACKOFF = 0.4
 #: Text bytes per block. The number of packed rows is at most the square of the number of blocks, so very large
 #: corpora want larger blocks.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 
 #: Bits of an n-gram's hash.
 HASH_BITS = 56
