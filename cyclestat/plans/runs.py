@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cyclestat.functions.ordering import quantile_buckets, running_sum
+from cyclestat.session import ensure_checkpoint_dir
 from cyclestat.sources.tables import read_table
 
 # Targets a model must meet: RMSE below 200 and R² above 0.75.
@@ -135,6 +137,36 @@ def minimum_sample(spark: SparkSession, root: str, target: float = RMSE_TARGET)
         F.col("_b.test_rmse").alias("test_rmse"))
 
 
+def paired_model_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Wilcoxon's signed-rank test per pair of models: is one's test RMSE reliably lower across studies?
+
+    A study holds one run per model, so pairing within it is bounded by the
+    number of models. Equal differences are counted before they are ranked;
+    ties share their mean rank, and ``significant`` means 95% confidence.
+    """
+    ensure_checkpoint_dir(spark)
+    runs = read_table(spark, root, "model_runs").where(
+        (F.col("status") == "ok") & (F.col("feature_set") == "all") & (F.col("sample_ratio") == 1.0)
+        & F.col("test_rmse").isNotNull()).withColumn("model", F.lower(F.trim("model_name")))
+    latest = runs.groupBy("study_id", "model").agg(F.max_by("test_rmse", F.struct("finished_at", "run_id")).alias("rmse"))
+    a, b = (latest.select("study_id", F.col("model").alias(f"model_{x}"), F.col("rmse").alias(x)) for x in "ab")
+    pair = ["model_a", "model_b"]
+    d = F.round(F.col("a") - F.col("b"), 6)
+    sizes = (a.join(b, "study_id").where(F.col("model_a") < F.col("model_b"))
+             .withColumns({"size": F.abs(d), "sign": F.signum(d)})
+             .groupBy(*pair, "size").agg(F.count(F.lit(1)).alias("n"), F.sum("sign").alias("signs")).checkpoint())
+    summary = sizes.groupBy(*pair).agg(F.sum("n").alias("n_studies"),
+                                       (F.sum(F.col("size") * F.col("signs")) / F.sum("n")).alias("mean_diff"))
+    differing = sizes.where(F.col("size") > 0)
+    below = running_sum(differing, "n", ["size"], quantile_buckets(differing, "size"), pair, out="below", exclusive=True)
+    rank = F.col("below") + (F.col("n") + 1) / 2
+    ranked = below.groupBy(*pair).agg(F.sum(F.col("signs") * rank).alias("w"), F.sum(F.col("n") * rank * rank).alias("_squares"))
+    z = F.col("w") / F.sqrt("_squares")
+    return summary.join(ranked, pair, "left").select(
+        *pair, "n_studies", "mean_diff", F.coalesce("w", F.lit(0.0)).alias("w"), z.alias("z"),
+        F.coalesce(F.abs(z) > 1.96, F.lit(False)).alias("significant"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _FINAL = """
@@ -213,3 +245,17 @@ SELECT study_id, model,
        arg_min(sample_ratio, (sample_size, test_rmse)) FILTER (WHERE test_rmse <= 200) AS sample_ratio,
        arg_min(test_rmse, (sample_size, test_rmse)) FILTER (WHERE test_rmse <= 200) AS test_rmse
 FROM curve GROUP BY study_id, model"""
+
+PAIRED_MODEL_TESTS_SQL = """
+WITH l AS (SELECT study_id, lower(trim(model_name)) AS model, arg_max(test_rmse, (finished_at, run_id)) AS rmse
+           FROM model_runs WHERE status = 'ok' AND feature_set = 'all' AND sample_ratio = 1.0 AND test_rmse IS NOT NULL
+           GROUP BY ALL),
+p AS (SELECT a.model AS model_a, b.model AS model_b, round(a.rmse - b.rmse, 6) AS d
+      FROM l a JOIN l b ON a.study_id = b.study_id AND a.model < b.model),
+r AS (SELECT *, rank() OVER (PARTITION BY model_a, model_b ORDER BY abs(d))
+                + (count(*) OVER (PARTITION BY model_a, model_b, abs(d)) - 1) / 2 AS rk
+      FROM p WHERE d <> 0),
+w AS (SELECT model_a, model_b, sum(sign(d) * rk) AS w, sum(sign(d) * rk) / sqrt(sum(rk * rk)) AS z FROM r GROUP BY ALL)
+SELECT model_a, model_b, count(*) AS n_studies, avg(d) AS mean_diff, coalesce(any_value(w), 0.0) AS w,
+       any_value(z) AS z, coalesce(abs(any_value(z)) > 1.96, false) AS significant
+FROM p LEFT JOIN w USING (model_a, model_b) GROUP BY model_a, model_b"""

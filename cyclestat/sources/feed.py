@@ -51,7 +51,13 @@ def tag_lines(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"day": day, "reason": reason})
 
 
-def _normalise(lines: DataFrame) -> DataFrame:
+def valid_lines(raw: DataFrame) -> DataFrame:
+    """The feed lines that can become readings, as delivered, with ``day``."""
+    return tag_lines(validate_feed(raw)).where(F.col("reason").isNull()).drop("reason")
+
+
+def normalise(lines: DataFrame) -> DataFrame:
+    """Adds ``ts`` from day and hour; impossible values and unknown categories become null."""
     season = F.initcap(F.lower(F.trim(F.col("season"))))
     holiday = F.lower(F.trim(F.col("holiday")))
     functioning = F.lower(F.trim(F.col("functioning")))
@@ -73,12 +79,29 @@ def current_readings(raw: DataFrame) -> DataFrame:
     or city cannot skew a task; Spark also applies the rank-1 limit before the
     shuffle, which drops superseded lines early.
     """
-    tagged = tag_lines(validate_feed(raw)).where(F.col("reason").isNull())
     latest = Window.partitionBy("station_id", "day", "hour").orderBy(
         F.col("recorded_at").desc(), F.col("reading_id").desc())
-    kept = (tagged.withColumn("_rank", F.row_number().over(latest))
+    kept = (valid_lines(raw).withColumn("_rank", F.row_number().over(latest))
             .where(F.col("_rank") == 1))
-    return _normalise(kept).select(*READING_COLUMNS)
+    return normalise(kept).select(*READING_COLUMNS)
+
+
+def reading_versions(raw: DataFrame) -> DataFrame:
+    """Every distinct valid line, cleaned, with its place among the versions of its station and hour.
+
+    Adds ``version`` (from 1, in order of arrival, ties by reading id),
+    ``valid_from``, ``valid_to`` (null for the last) and ``is_current``. Lines
+    are shuffled once, by station and hour; resends are dropped after it.
+    """
+    key = ["station_id", "day", "hour"]
+    lines = valid_lines(raw).repartition(*key).dropDuplicates([*key, "reading_id"])
+    arrival = Window.partitionBy(*key).orderBy("recorded_at", "reading_id")
+    return normalise(lines.withColumns({
+        "version": F.row_number().over(arrival),
+        "valid_from": F.col("recorded_at"),
+        "valid_to": F.lead("recorded_at").over(arrival),
+        "is_current": F.lead("reading_id").over(arrival).isNull(),
+    }))
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ an absent, null or other input becomes 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 15 model inputs, in the order the model expects them.
@@ -30,11 +30,23 @@ def _parsed(requests: DataFrame) -> DataFrame:
     return unique.withColumn("_m", F.when(whole, F.get(alone, F.lit(0))))
 
 
+def _number(name: str) -> Column:
+    """The input as a double; null if it is absent, null or not a decimal number."""
+    value = F.col("_m")[name]
+    return F.when(value.rlike(DECIMAL), value.try_cast("double"))
+
+
+def request_inputs(requests: DataFrame, features: list[str] = SCORING_FEATURES) -> DataFrame:
+    """One row per valid request with its inputs as sent: what is missing or no number stays null."""
+    p = _parsed(requests).where(F.col("_m").isNotNull())
+    return p.select("request_id", "station_id", "requested_at", *[_number(f).alias(f) for f in features])
+
+
 def align_requests(requests: DataFrame, features: list[str] = SCORING_FEATURES) -> DataFrame:
     """One row per valid request: the inputs in order, n_missing and n_extra."""
     p = _parsed(requests).where(F.col("_m").isNotNull())
     m = F.col("_m")
-    values = {f: F.coalesce(F.when(m[f].rlike(DECIMAL), m[f].try_cast("double")), F.lit(0.0)) for f in features}
+    values = {f: F.coalesce(_number(f), F.lit(0.0)) for f in features}
     missing = [(~F.map_contains_key(m, f) | m[f].isNull()).cast("int") for f in features]
     known = F.array(*[F.lit(f) for f in features])
     extra = F.size(F.filter(F.map_keys(m), lambda k: ~F.array_contains(known, k)))
