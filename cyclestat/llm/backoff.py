@@ -14,6 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +37,12 @@ _ANY_WORD = np.uint64(0x51F42D4C957F2D)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers by significance of their bytes: the many leading zeros of small ones then compress to almost nothing."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers by significance of their bytes, compressed: the leading zeros of small ones take almost nothing."""
+    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(packed: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    return np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
