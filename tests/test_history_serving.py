@@ -15,6 +15,7 @@ CASES = [
     (history.coverage_gaps, history.COVERAGE_GAPS_SQL),
     (serving.request_outcomes, serving.REQUEST_OUTCOMES_SQL),
     (serving.input_drift, serving.INPUT_DRIFT_SQL),
+    (serving.demand_known_at_request, serving.DEMAND_KNOWN_AT_REQUEST_SQL),
     (runs.paired_model_tests, runs.PAIRED_MODEL_TESTS_SQL),
     (stations.dock_plan, stations.DOCK_PLAN_SQL),
     (history.fill_weather_gaps, history.FILL_WEATHER_GAPS_SQL),
