@@ -115,11 +115,16 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*feed.READING_COLUMNS)
 
 
+def feed_files(root: str) -> str:
+    """A glob of the feed table, whether it is stored as one file or as a folder of files of any name."""
+    return f"{root.rstrip('/')}/bike_hourly*.parquet"
+
+
 def stream_hourly_readings(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Run the stream over the feed table until all its input is processed; return the target table."""
     out = output or scratch_path(spark, "stream")
     read_table(spark, root, "bike_hourly")  # fail early when the table is missing
-    query = start_readings_stream(spark, root.rstrip("/"), f"{out}/readings", f"{out}/quarantine",
-                                  checkpoint=f"{out}/_checkpoint", file_filter="bike_hourly*.parquet")
+    query = start_readings_stream(spark, feed_files(root), f"{out}/readings", f"{out}/quarantine",
+                                  checkpoint=f"{out}/_checkpoint")
     query.awaitTermination()
     return read_target(spark, f"{out}/readings")

@@ -76,3 +76,9 @@ def test_unreadable_target_stops_the_batch(spark, small_root, tmp_path):
     with pytest.raises(AnalysisException):
         stream.upsert_batch(batch, 0, target, str(tmp_path / "quarantine"), str(tmp_path / "staging"))
     assert spark.read.parquet(target).count() == 1
+
+
+def test_feed_stored_as_a_folder_of_files(spark, small_root, tmp_path):
+    plans.raw_feed(spark, small_root).repartition(3).write.parquet(str(tmp_path / "bike_hourly.parquet"))
+    got = stream.stream_hourly_readings(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(got.collect()) == sorted(plans.readings(spark, small_root).collect())
