@@ -23,7 +23,7 @@ from cyclestat.functions.columns import flag
 from cyclestat.session import scratch_path
 from cyclestat.sources import feed
 from cyclestat.sources.tables import read_table
-from cyclestat.streaming.readings import _stored, upsert_batch
+from cyclestat.streaming.readings import _stored, feed_files, upsert_batch
 
 # The longest step between two readings of one spell.
 GAP_HOURS = 3
@@ -116,7 +116,7 @@ def stream_weather_warnings(spark: SparkSession, root: str, output: str | None =
     """Run the stream over the feed table until all its input is processed; return the table of warnings."""
     out = output or scratch_path(spark, "warnings")
     read_table(spark, root, "bike_hourly")  # fail early when the table is missing
-    start_warnings_stream(spark, root.rstrip("/"), out, file_filter="bike_hourly*.parquet").awaitTermination()
+    start_warnings_stream(spark, feed_files(root), out).awaitTermination()
     return read_warnings(spark, out)
 
 

@@ -21,6 +21,12 @@ def _result(df):
     return sorted((r.city_code, r.starts_at, r.ends_at, r.n_stations, tuple(r.causes)) for r in df.collect())
 
 
+def test_feed_stored_as_a_folder_of_files(spark, small_root, tmp_path):
+    readings.raw_feed(spark, small_root).repartition(3).write.parquet(str(tmp_path / "bike_hourly.parquet"))
+    got = ww.stream_weather_warnings(spark, str(tmp_path), str(tmp_path / "out"))
+    assert _result(got) == _result(ww.weather_spells(readings.readings(spark, small_root)))
+
+
 def test_batches_in_order_of_arrival_and_a_repeat(spark, small_root, tmp_path):
     raw = readings.raw_feed(spark, small_root)
     want = _result(ww.weather_spells(feed.current_readings(raw)))
