@@ -53,3 +53,13 @@ def test_small_hand_made_lines(spark):
     assert cur[6].demand is None and cur[6].season is None and cur[6].holiday is None
     bad = {r.reading_id: r.reason for r in feed.quarantined_lines(raw).collect()}
     assert bad == {3: "bad_date", 4: "no_station", 5: "bad_hour"}
+
+
+def _sorts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+
+def test_lines_are_sorted_only_once_and_after_the_shuffle(spark, small_root):
+    """A sort before it would hold as much as a stored file has, in one task."""
+    raw = plans.raw_feed(spark, small_root)
+    assert _sorts(feed.current_readings(raw)) == 1
