@@ -63,3 +63,10 @@ def test_lines_are_sorted_only_once_and_after_the_shuffle(spark, small_root):
     """A sort before it would hold as much as a stored file has, in one task."""
     raw = plans.raw_feed(spark, small_root)
     assert _sorts(feed.current_readings(raw)) == 1
+    assert _sorts(feed.reading_versions(raw)) == 1
+
+
+def test_resent_lines_are_one_version(spark, small_root):
+    raw = plans.raw_feed(spark, small_root)
+    once = sorted(map(str, feed.reading_versions(raw.dropDuplicates(["reading_id"])).collect()))
+    assert sorted(map(str, feed.reading_versions(raw.unionByName(raw)).collect())) == once
