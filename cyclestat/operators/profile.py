@@ -70,11 +70,13 @@ def missing_report(df: DataFrame) -> DataFrame:
 def duplicate_count(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Rows repeating an earlier row exactly (nulls equal), and their %.
 
-    Grouping on every column combines copies map-side, so a value repeated
-    many times costs one partial row per task before the shuffle.
+    Rows are grouped by two 64-bit hashes of all their values, so a group takes
+    the same small space however wide the rows are. Copies combine map-side: a
+    value repeated many times costs one partial row per task before the shuffle.
     """
     cols = list(cols or df.columns)
-    groups = df.groupBy(*cols).count()
+    values = [*map(F.col, cols), *[F.col(c).isNull() for c in cols]]  # a hash alone passes over nulls
+    groups = df.groupBy(F.xxhash64(*values), F.xxhash64(F.lit(1), *values)).count()
     return groups.agg(F.sum("count").alias("rows"), F.sum(F.col("count") - 1).alias("exact_duplicates")).select(
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.col("exact_duplicates"), F.lit(0)).cast("long").alias("exact_duplicates"),

@@ -40,9 +40,8 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     raw = raw_feed(spark, root)
     exact = ops.duplicate_count(raw)
     keys = (raw.where(F.col("station_id").isNotNull())
-            .select("station_id", "date", "hour", "reading_id").distinct()
-            .groupBy("station_id", "date", "hour").count()
-            .agg(F.count_if(F.col("count") > 1).cast("long").alias("repeated_keys")))
+            .groupBy("station_id", "date", "hour").agg((F.min("reading_id") < F.max("reading_id")).alias("repeated"))
+            .agg(F.count_if("repeated").cast("long").alias("repeated_keys")))
     return exact.crossJoin(keys)
 
 

@@ -92,3 +92,11 @@ def test_ks_against_brute_force(spark):
     lam = math.sqrt(n) * d
     p = sum(2 * (-1) ** (k - 1) * math.exp(-2 * k * k * lam * lam) for k in range(1, 101))
     assert got["p_value"] == pytest.approx(min(max(p, 0), 1), rel=1e-9)
+
+
+def test_exact_copies_of_wide_rows_and_nulls(spark):
+    rows = [(None, 5, 0.0), (5, None, 0.0), (5, None, -0.0), (None, 5, None), (5, 5, 1.0), (5, 5, 1.0), (5, 5, 1.0)]
+    found = ops.duplicate_count(spark.createDataFrame(rows, "a long, b long, c double"))
+    assert tuple(found.first())[:2] == (7, 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[a#" not in plan  # whole rows as keys take as much memory as they are wide
