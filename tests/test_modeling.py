@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cyclestat.operators import gram
 from cyclestat.plans import modeling, prepare
 from cyclestat.sources import requests as req
 from tests.oracle import assert_matches
@@ -87,3 +88,16 @@ def test_bagged_members_draw_their_own_features(spark, small_root):
     members = modeling.bagged_members(train, modeling.mdl.linear(), 3)
     drawn = [tuple(m.stages[0].getInputCols()) for m in members]
     assert len(set(map(frozenset, drawn))) == 3 and {len(d) for d in drawn} == {11}
+
+
+def test_lasso_from_sums_meets_its_optimum(spark):
+    """Made-up rows: no slope may improve the penalised error, and a useless column gets 0."""
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 3)) * [1.0, 50.0, 1.0]
+    y = 4 * x[:, 0] - 0.2 * x[:, 1] + rng.normal(size=400)
+    df = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], "a double, b double, c double, label double")
+    coefs = gram.fit_lasso(gram.product_sums(df, ["a", "b", "c"], "label")[()], 0.5)
+    z, t = x - x.mean(0), y - y.mean()
+    pull = z.T @ (t - z @ coefs[1:]) / len(y)
+    assert coefs[3] == 0 and abs(pull[2]) <= 0.5
+    assert np.allclose(pull[:2], 0.5 * np.sign(coefs[1:3]), atol=1e-6)
