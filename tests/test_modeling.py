@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclestat.operators import gram
+from cyclestat.operators import split as split_ops
 from cyclestat.plans import modeling, prepare
 from cyclestat.sources import requests as req
 from tests.oracle import assert_matches
@@ -101,3 +102,10 @@ def test_lasso_from_sums_meets_its_optimum(spark):
     pull = z.T @ (t - z @ coefs[1:]) / len(y)
     assert coefs[3] == 0 and abs(pull[2]) <= 0.5
     assert np.allclose(pull[:2], 0.5 * np.sign(coefs[1:3]), atol=1e-6)
+
+
+def test_nested_samples_are_the_subsamples(spark):
+    df = spark.range(103).withColumnRenamed("id", "k")
+    drawn = split_ops.nested_samples(df, ["k"], [0.1, 0.5, 1.0]).collect()
+    for i, ratio in enumerate([0.1, 0.5, 1.0], 1):
+        assert {r.k for r in drawn if r["sample"] <= i} == {r.k for r in split_ops.subsample(df, ["k"], ratio).collect()}
