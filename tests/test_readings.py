@@ -66,6 +66,15 @@ def test_lines_are_sorted_only_once_and_after_the_shuffle(spark, small_root):
     assert _sorts(feed.reading_versions(raw)) == 1
 
 
+def test_tasks_sort_no_more_lines_of_a_larger_feed(spark, small_root):
+    raw = plans.raw_feed(spark, small_root)
+    dealt = feed.lines_by_hour(raw, lines_per_task=100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 8 and max(sizes) < 200
+    together = dealt.select("station_id", "ts", F.spark_partition_id().alias("part")).distinct()
+    assert together.count() == together.select("station_id", "ts").distinct().count()
+
+
 def test_resent_lines_are_one_version(spark, small_root):
     raw = plans.raw_feed(spark, small_root)
     once = sorted(map(str, feed.reading_versions(raw.dropDuplicates(["reading_id"])).collect()))
