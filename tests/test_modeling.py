@@ -91,6 +91,27 @@ def test_bagged_members_draw_their_own_features(spark, small_root):
     assert len(set(map(frozenset, drawn))) == 3 and {len(d) for d in drawn} == {11}
 
 
+def test_bagged_linear_members_are_fitted_in_one_pass(spark, small_root):
+    train = modeling.model_table(spark, small_root).where("split = 'train'").persist()
+    apart = modeling.with_member_predictions(train, modeling.bagged_members(train, modeling.mdl.linear(), 2), "m")
+    for b, coefs in enumerate(modeling.bagged_linear(train, 2)):
+        error = apart.select(F.max(F.abs(F.col(f"m{b}") - gram.predict(coefs, modeling.SCORING)))).first()[0]
+        assert error < 1e-3
+
+
+def test_boosting_stores_nothing_between_rounds(spark, small_root, monkeypatch):
+    table = modeling.model_table(spark, small_root).persist()
+    monkeypatch.setattr(type(table), "checkpoint", lambda *_: pytest.fail("rows were written"))
+    scored = modeling.adaboost_r2(table, rounds=3)
+    rmse = modeling.regression_metrics(scored.where("split = 'train'")).first()["rmse"]
+    assert rmse < table.where("split = 'train'").select(F.stddev_pop("label")).first()[0]
+
+
+def test_weighted_median():
+    values = np.array([[3.0, 1.0, 2.0], [1.0, 1.0, 5.0], [9.0, 4.0, 4.0]])
+    assert gram.weighted_median(values, np.array([0.2, 0.3, 0.5])).tolist() == [2.0, 1.0, 4.0]
+
+
 def test_lasso_from_sums_meets_its_optimum(spark):
     """Made-up rows: no slope may improve the penalised error, and a useless column gets 0."""
     rng = np.random.default_rng(1)
