@@ -35,3 +35,8 @@ def test_reports_run(spark, small_root):
     assert {r.section for r in eda} >= {"quality", "target", "time", "correlation"}
     insight = {r.item: r for r in reports.insight_report(spark, small_root).collect()}
     assert set(insight) == {"log_target", "strong_feature", "use_lags", "many_zeros"}
+
+
+def test_features_derive_from_narrow_rows_with_lags(spark, small_root):
+    rows = features.lagged_readings(spark, small_root)
+    assert len(rows.columns) == 16 and rows.columns[-3:] == features.LAG_COLUMNS
