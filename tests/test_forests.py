@@ -2,8 +2,8 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 
 from cyclestat.operators import gram
 from cyclestat.operators.forests import forest_importances
@@ -39,3 +39,12 @@ def test_standardised_sums_are_those_of_scaled_columns(spark):
     z = np.column_stack([np.ones(len(x)), x - x.mean(axis=0)])
     scaled = z / np.array([1, x[:, 0].std(ddof=1), x[:, 1].std(ddof=1), 1, 1])
     assert np.allclose(gram.standardised(z.T @ z), scaled.T @ scaled, atol=1e-8)
+
+
+def test_lasso_from_standardised_sums_is_that_of_scaled_columns(spark):
+    rows, names = _rows(spark), list("abcdef")
+    found = gram.fit_lasso(gram.standardised(gram.product_sums(rows, names, "y")[()]), 0.1)[1:]
+    vectors = VectorAssembler(inputCols=names, outputCol="raw").transform(rows)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)
+    lasso = LinearRegression(labelCol="y", regParam=0.1, elasticNetParam=1.0, maxIter=1000, tol=1e-12)
+    assert np.allclose(found, lasso.fit(scaled).coefficients.toArray(), atol=1e-3)
