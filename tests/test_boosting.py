@@ -55,7 +55,8 @@ def test_equal_labels_and_empty_tables(rows):
 
 @pytest.mark.parametrize("query, names", [
     (modeling.voting_blend, {"Linear Regression", "Ridge (alpha=0.01)", "Decision Tree", "Gradient Boosting",
-                             "Voting (equal)", "Voting (weighted)", "Validation R2 blend"})])
+                             "Voting (equal)", "Voting (weighted)", "Validation R2 blend"}),
+    (modeling.stacking_ensembles, {"Stacking (in-sample)", "Stacking (out-of-fold)"})])
 def test_ensembles_score_every_model_and_split(spark, small_root, query, names):
     sizes = {r["split"]: r["count"] for r in modeling.model_table(spark, small_root).groupBy("split").count().collect()}
     found = query(spark, small_root).collect()
